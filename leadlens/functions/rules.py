@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from leadlens.functions.text import col, first_number, plain_number, strip_ws
+from leadlens.functions.text import col, first_number, plain_number, sql_of, sql_str, strip_ws, strip_ws_sql
 
 # ---------------------------------------------------------------- seniority
 # Title seniority levels with their 0-5 score, matched as whole words.
@@ -181,34 +181,33 @@ def substring_pattern(terms: list[str]) -> str:
     return "(" + "|".join(terms) + ")"
 
 
-def first_match(text: Column, rules, default: str, mode: str = "word", null_label: str | None = None) -> Column:
-    """Label of the first rule whose term occurs in `text` (already normalized).
+def first_match(t: str, rules, default: str, mode: str = "word", null_label: str | None = None,
+                blank_label: str | None = None) -> Column:
+    """Label of the first rule whose term occurs in the SQL text `t` (already normalized).
 
     mode: "word" = whole-word regex, "substring" = regex substring, "literal" = plain
-    substring containment.
+    substring containment. Compiled to one SQL CASE expression.
     """
-    expr = None
+    branches = []
+    if null_label is not None:
+        branches.append(f"WHEN {t} IS NULL THEN '{null_label}'")
+    if blank_label is not None:
+        branches.append(f"WHEN {t} = '' THEN '{blank_label}'")
     for label, terms in rules:
         if mode == "word":
-            cond = text.rlike(word_pattern(terms))
+            cond = f"{t} RLIKE {sql_str(word_pattern(terms))}"
         elif mode == "substring":
-            cond = text.rlike(substring_pattern(terms))
+            cond = f"{t} RLIKE {sql_str(substring_pattern(terms))}"
         else:
-            cond = None
-            for t in terms:
-                c = F.instr(text, t) > 0
-                cond = c if cond is None else (cond | c)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    expr = expr.otherwise(F.lit(default))
-    if null_label is not None:
-        expr = F.when(text.isNull(), F.lit(null_label)).otherwise(expr)
-    return expr
+            cond = " OR ".join(f"instr({t}, '{term}') > 0" for term in terms)
+        branches.append(f"WHEN {cond} THEN '{label}'")
+    return F.expr(f"CASE {' '.join(branches)} ELSE '{default}' END")
 
 
 def seniority_label(title, rule_set: str = "base") -> Column:
-    t = F.lower(strip_ws(title))
-    label = first_match(t, SENIORITY_RULES[rule_set], "unknown", mode="word")
-    return F.when(t.isNull() | (t == ""), F.lit("unknown")).otherwise(label)
+    t = f"lower({strip_ws_sql(title)})"
+    return first_match(t, SENIORITY_RULES[rule_set], "unknown", mode="word", null_label="unknown",
+                       blank_label="unknown")
 
 
 def seniority_score(label: Column) -> Column:
@@ -216,7 +215,7 @@ def seniority_score(label: Column) -> Column:
 
 
 def industry_group(industry, rules=INDUSTRY_GROUPS, mode: str = "substring") -> Column:
-    return first_match(F.lower(col(industry)), rules, "other", mode=mode, null_label="other")
+    return first_match(f"lower({sql_of(industry)})", rules, "other", mode=mode, null_label="other")
 
 
 def platform_class(platform) -> Column:
@@ -228,19 +227,19 @@ def platform_class(platform) -> Column:
 
 
 def region_class(region) -> Column:
-    r = F.lower(strip_ws(region))
+    r = f"lower({strip_ws_sql(region)})"
     return first_match(r, REGION_GROUPS, "unknown", mode="literal", null_label="unknown")
 
 
 def job_function(title, rule_set: str = "v2") -> Column:
     rules = JOB_FUNCTION_V2 if rule_set == "v2" else JOB_FUNCTION_EVAL
-    return first_match(F.lower(col(title)), rules, "other", mode="word", null_label="other")
+    return first_match(f"lower({sql_of(title)})", rules, "other", mode="word", null_label="other")
 
 
 def industry_type(industry, rule_set: str = "v2") -> Column:
     if rule_set == "v2":
-        return first_match(F.lower(col(industry)), INDUSTRY_TYPE_V2, "other", mode="word", null_label="unknown")
-    return first_match(F.lower(col(industry)), INDUSTRY_TYPE_EVAL, "other", mode="word", null_label="other")
+        return first_match(f"lower({sql_of(industry)})", INDUSTRY_TYPE_V2, "other", mode="word", null_label="unknown")
+    return first_match(f"lower({sql_of(industry)})", INDUSTRY_TYPE_EVAL, "other", mode="word", null_label="other")
 
 
 def _literal_map(mapping: dict) -> Column:

@@ -21,16 +21,60 @@ def col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def sql_of(c) -> str:
+    """SQL text of a column name or expression, for building one expression per column."""
+    if isinstance(c, str):
+        return "`" + c.replace("`", "``") + "`"
+    raise TypeError("pass a column name")
+
+
+def sql_str(text: str) -> str:
+    """A raw SQL string literal (backslashes kept as written)."""
+    if "'" in text:
+        raise ValueError(f"quote in pattern: {text!r}")
+    return f"r'{text}'"
+
+
+def strip_ws_sql(c) -> str:
+    return f"regexp_replace({sql_of(c)}, {sql_str(f'^{WS_CLASS}+|{WS_CLASS}+\\z')}, '')"
+
+
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space (Unicode aware)."""
-    return F.regexp_replace(col(c), rf"^{WS_CLASS}+|{WS_CLASS}+\z", "")
+    return F.expr(strip_ws_sql(c))
+
+
+def fold_cell_sql(c) -> str:
+    return f"regexp_replace(replace({strip_ws_sql(c)}, char(10), ' '), '  ', ' ')"
+
+
+def null_tokens_sql(x: str) -> str:
+    tokens = ", ".join(f"'{t}'" for t in NULL_TOKENS)
+    return f"CASE WHEN {x} = '' OR lower({x}) IN ({tokens}) THEN CAST(NULL AS STRING) ELSE {x} END"
+
+
+def fold_cell(c) -> Column:
+    """Trim, turn each newline into a space, then fold each pair of spaces once from the left."""
+    return F.expr(fold_cell_sql(c))
+
+
+def null_tokens(c) -> Column:
+    """Null for an empty cell or a null token (any case); the cell otherwise."""
+    return F.expr(null_tokens_sql(sql_of(c)))
 
 
 def clean_cell(c) -> Column:
     """Trim, turn newlines into spaces, fold each pair of spaces once, null the null tokens."""
-    folded = F.regexp_replace(F.regexp_replace(strip_ws(c), "\n", " "), "  ", " ")
-    is_null = (folded == "") | F.lower(folded).isin(*NULL_TOKENS)
-    return F.when(is_null, F.lit(None).cast("string")).otherwise(folded)
+    return F.expr(null_tokens_sql(f"({fold_cell_sql(c)})"))
+
+
+def clean_columns(df, mapping: dict[str, str], keep: list[str]):
+    """Clean many cells in two projections: fold every cell, then null the null tokens.
+
+    `mapping` is output name -> source column; `keep` are passed through unchanged.
+    """
+    folded = df.select(*keep, *[fold_cell(src).alias(out) for out, src in mapping.items()])
+    return folded.select(*keep, *[null_tokens(out).alias(out) for out in mapping])
 
 
 def plain_number(c) -> Column:
@@ -56,15 +100,13 @@ def leading_signed_number(c) -> Column:
     return F.when(hit != "", hit.cast("double"))
 
 
-LEGAL_SUFFIX = r"\b(inc|llc|ltd|corp|co|limited|group|gmbh|s\.a\.|plc|ag)\b\.?$"
+LEGAL_SUFFIX = r"\b(inc|llc|ltd|corp|co|limited|group|gmbh|plc|ag)\.?$"
 
 
 def company_key(c) -> Column:
     """Normalized company key: lower-case, one legal suffix dropped, only a-z, digits and space."""
-    k = F.lower(strip_ws(c))
-    k = F.regexp_replace(k, LEGAL_SUFFIX, "")
-    k = F.trim(F.regexp_replace(k, "[^a-z0-9 ]", ""))
-    return F.when(k != "", k)
+    k = f"trim(regexp_replace(regexp_replace(lower({strip_ws_sql(c)}), {sql_str(LEGAL_SUFFIX)}, ''), '[^a-z0-9 ]', ''))"
+    return F.expr(f"nullif({k}, '')")
 
 
 ISO_DATE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
@@ -74,11 +116,11 @@ SLASH_DATE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
 def parse_contact_date(c, day_first_fallback: bool = True) -> Column:
     """Date from the first 10 characters: year-month-day, else month/day/year, else day/month/year."""
     head = F.substring(col(c), 1, 10)
-    iso = F.when(head.rlike(ISO_DATE), F.try_to_date(head, F.lit("yyyy-M-d")))
-    mdy = F.when(head.rlike(SLASH_DATE), F.try_to_date(head, F.lit("M/d/yyyy")))
+    iso = F.when(head.rlike(ISO_DATE), F.try_to_date(head, "yyyy-M-d"))
+    mdy = F.when(head.rlike(SLASH_DATE), F.try_to_date(head, "M/d/yyyy"))
     parts = [iso, mdy]
     if day_first_fallback:
-        parts.append(F.when(head.rlike(SLASH_DATE), F.try_to_date(head, F.lit("d/M/yyyy"))))
+        parts.append(F.when(head.rlike(SLASH_DATE), F.try_to_date(head, "d/M/yyyy")))
     return F.coalesce(*parts)
 
 

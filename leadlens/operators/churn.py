@@ -93,7 +93,6 @@ def churn_mix(tagged: DataFrame) -> DataFrame:
 def reengagement_priority(scored_accounts: DataFrame) -> DataFrame:
     """Churned accounts with a score, ranked by score (ties by company, nulls last)."""
     churned = scored_accounts.filter((F.col("group") == "Churned") & F.col("icp_v3_score").isNotNull())
-    ranked = global_rank(churned, [F.col("icp_v3_score").desc()], F.col("company").asc_nulls_last(),
-                         F.substring("company", 1, 2))
+    ranked = global_rank(churned, [("icp_v3_score", True)], "company")
     return ranked.select("company", "icp_v3_score", "icp_v3_tier", F.col("rank").cast("int"),
                          (F.col("rank") <= 10).alias("top10"))

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadlens.functions.text import clean_cell, leading_signed_number
+from leadlens.functions.text import clean_cell, clean_columns, leading_signed_number
 from leadlens.sources.sheets import INBOUND, LAYOUTS, SHEET_ORDER, SheetLayout, read_sheet
 
 # Columns of the flat (and enriched) lead table, in order.
@@ -65,29 +65,36 @@ def outcome_class(origin: str, score: Column) -> Column:
 
 
 def map_sheet_columns(raw: DataFrame, layout: SheetLayout) -> DataFrame:
-    """Project one sheet's kept lines onto the flat lead columns, cells cleaned."""
-    exprs: dict[str, Column] = {
-        "src_file": F.col("src_file"),
-        "line_no": F.col("line_no").cast("bigint"),
-        "sheet_origin": F.lit(layout.origin),
-    }
+    """Project one sheet's kept lines onto the flat lead columns, cells cleaned.
+
+    Narrow projections in sequence: cleaned cells, then flags and the stage score,
+    then the outcome. Each derived value is computed once and referenced by name.
+    """
+    mapping = {name: layout.text_fields[name] for name in TEXT_LEAD_FIELDS if name in layout.text_fields}
+    for flag in ("trial_cell", "nda_cell"):
+        cell = getattr(layout, flag)
+        if cell:
+            mapping[f"_{flag}"] = cell
+    keep = ["src_file", F.col("line_no").cast("bigint").alias("line_no")]
+    cleaned = clean_columns(raw.select("src_file", "line_no", *sorted(set(mapping.values()))), mapping,
+                            keep=["src_file", "line_no"]) if mapping else raw.select(*keep)
+    exprs: dict[str, Column] = {"src_file": F.col("src_file"), "line_no": F.col("line_no").cast("bigint"),
+                                "sheet_origin": F.lit(layout.origin)}
     for name in TEXT_LEAD_FIELDS:
-        source = layout.text_fields.get(name)
-        exprs[name] = clean_cell(F.col(source)) if source else F.lit(None).cast("string")
+        if name != "outcome_class":
+            exprs[name] = F.col(name) if name in mapping else F.lit(None).cast("string")
+    exprs["trial"] = F.col("_trial_cell").isNotNull().cast("int") if layout.trial_cell else F.lit(0)
+    exprs["nda"] = (F.coalesce(F.lower(F.col("_nda_cell")).isin(*NDA_SIGNED), F.lit(False)).cast("int")
+                    if layout.nda_cell else F.lit(0))
     if layout.email_titles:
-        title = exprs["job_title"]
-        exprs["job_title"] = F.when(F.coalesce(F.instr(title, "@") > 0, F.lit(False)),
-                                    F.lit(None).cast("string")).otherwise(title)
-    exprs["trial"] = (clean_cell(F.col(layout.trial_cell)).isNotNull().cast("int")
-                      if layout.trial_cell else F.lit(0))
-    exprs["nda"] = (F.coalesce(F.lower(clean_cell(F.col(layout.nda_cell))).isin(*NDA_SIGNED), F.lit(False))
-                    .cast("int") if layout.nda_cell else F.lit(0))
-    score = stage_score(exprs["sale_stage_raw"], layout)
-    exprs["sale_stage_score"] = score
-    klass = outcome_class(layout.origin, score)
-    exprs["outcome_class"] = klass
-    exprs["converted"] = (klass == "paying").cast("int")
-    return raw.select(*[exprs[name].cast(kind).alias(name) for name, kind in LEAD_COLUMNS])
+        exprs["job_title"] = F.expr("CASE WHEN instr(job_title, '@') > 0 THEN CAST(NULL AS STRING) "
+                                    "ELSE job_title END")
+    exprs["sale_stage_score"] = stage_score(F.col("sale_stage_raw"), layout)
+    stage = cleaned.select(*[c.alias(n) for n, c in exprs.items()])
+    klass = outcome_class(layout.origin, F.col("sale_stage_score"))
+    stage = stage.select("*", klass.alias("outcome_class"))
+    stage = stage.select("*", (F.col("outcome_class") == "paying").cast("int").alias("converted"))
+    return stage.select(*[F.col(name).cast(kind).alias(name) for name, kind in LEAD_COLUMNS])
 
 
 def consolidate_leads(spark: SparkSession, root: str) -> DataFrame:
@@ -120,8 +127,8 @@ def clean_inbound_cells(spark: SparkSession, root: str) -> DataFrame:
              "last_contact", "size_numeric", "size_range", "trial", "sale_stage", "owner", "next_step", "notes",
              "region", "nda"]
     df = read_sheet(spark, root, INBOUND)
-    return df.select("src_file", F.col("line_no").cast("bigint").alias("line_no"),
-                     *[clean_cell(F.col(c)).alias(c) for c in cells])
+    out = clean_columns(df, {c: c for c in cells}, keep=["src_file", "line_no"])
+    return out.select("src_file", F.col("line_no").cast("bigint").alias("line_no"), *cells)
 
 
 def sheet_rank(origin="sheet_origin") -> Column:

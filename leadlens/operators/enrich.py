@@ -77,51 +77,64 @@ def _present_but_bad(v: Column) -> Column:
 
 
 def extract_provider_fields(responses: DataFrame) -> DataFrame:
-    """One row per landed response: answered flag and industry, headcount, region."""
-    v = F.try_parse_json(F.col("payload"))
-    ok = (F.col("http_status") == 200) & F.col("payload").isNotNull() & _is_object(v)
-    p = F.col("priority")
-
-    # Priority 1: nested objects.
-    cat, met, geo = _get(v, "$.category"), _get(v, "$.metrics"), _get(v, "$.geo")
-    p1_answered = ~(_present_but_bad(cat) | _present_but_bad(met) | _present_but_bad(geo))
-    p1 = (_text(_get(v, "$.category.industry")), _text(_get(v, "$.metrics.employees")),
-          _text(_get(v, "$.geo.country")))
-
-    # Priority 2: first organization of a non-empty array.
-    orgs = _get(v, "$.organizations")
-    first = _get(v, "$.organizations[0]")
-    p2_answered = F.coalesce(F.schema_of_variant(orgs).startswith("ARRAY"), F.lit(False)) & first.isNotNull()
-    p2 = (_text(_get(v, "$.organizations[0].industry")),
-          _text(_get(v, "$.organizations[0].estimated_num_employees")),
-          _text(_get(v, "$.organizations[0].country")))
+    """One row per landed response: answered flag and industry, headcount, region.
 
-    # Priority 3: label/value list; a repeated label keeps its last value, empty values are skipped.
-    entries = F.try_variant_get(v, "$.Infobox.content", "array<struct<label:string,value:variant>>")
+    Payloads are parsed once to the variant type; each path is extracted in its own
+    projection and referenced by name afterwards, so no parse is repeated per field.
+    """
+    parsed = responses.select(
+        "company_key", "provider", F.col("priority").cast("int").alias("priority"), "fetched_at",
+        "http_status", "payload", F.try_parse_json(F.col("payload")).alias("_v"))
+    v = F.col("_v")
+    paths = {
+        "_cat": "$.category", "_met": "$.metrics", "_geo": "$.geo",
+        "_p1_ind": "$.category.industry", "_p1_emp": "$.metrics.employees", "_p1_reg": "$.geo.country",
+        "_orgs": "$.organizations", "_first": "$.organizations[0]",
+        "_p2_ind": "$.organizations[0].industry", "_p2_emp": "$.organizations[0].estimated_num_employees",
+        "_p2_reg": "$.organizations[0].country",
+    }
+    got = parsed.select(
+        "*", *[_get(v, path).alias(name) for name, path in paths.items()],
+        F.try_variant_get(v, "$.Infobox.content", "array<struct<label:string,value:variant>>").alias("_entries"))
+    texts = ["_p1_ind", "_p1_emp", "_p1_reg", "_p2_ind", "_p2_emp", "_p2_reg"]
+    entries = F.col("_entries")
 
     def last_value(label: str) -> Column:
         hits = F.filter(entries, lambda e: e["label"] == label)
-        val = F.when(F.size(hits) > 0, _text(F.element_at(hits, -1)["value"]))
-        return F.when(val != "", val)
-
-    employees = F.coalesce(last_value("Number of employees"), last_value("Employees"))
-    place = F.coalesce(last_value("Headquarters"), last_value("Location"))
-    p3_answered = employees.isNotNull() | place.isNotNull()
-
-    answered = ok & (F.when(p == 1, p1_answered).when(p == 2, p2_answered).when(p == 3, p3_answered)
-                     .otherwise(F.lit(False)))
-    answered = F.coalesce(answered, F.lit(False))
-
-    def pick(i: int, p3_value: Column) -> Column:
-        return F.when(answered, F.when(p == 1, p1[i]).when(p == 2, p2[i]).when(p == 3, p3_value))
-
-    return responses.select(
-        "company_key", "provider", F.col("priority").cast("int").alias("priority"), "fetched_at",
-        answered.alias("answered"),
-        pick(0, F.lit(None).cast("string")).alias("industry"),
-        pick(1, employees).alias("company_size_numeric"),
-        pick(2, place).alias("region"),
-        F.col("http_status"), F.col("payload"))
+        return F.when(F.size(hits) > 0, F.element_at(hits, -1)["value"])
+
+    labelled = got.select(
+        "company_key", "provider", "priority", "fetched_at", "http_status", "payload",
+        (F.col("http_status") == 200) & F.col("payload").isNotNull() & _is_object(v),
+        ~(_present_but_bad(F.col("_cat")) | _present_but_bad(F.col("_met")) | _present_but_bad(F.col("_geo"))),
+        F.coalesce(F.schema_of_variant(F.col("_orgs")).startswith("ARRAY"), F.lit(False)) &
+        F.col("_first").isNotNull(),
+        *[F.col(t) for t in texts],
+        *[last_value(lbl).alias(f"_l{i}") for i, lbl in
+          enumerate(["Number of employees", "Employees", "Headquarters", "Location"])],
+    ).toDF("company_key", "provider", "priority", "fetched_at", "http_status", "payload", "_ok", "_p1_ans",
+           "_p2_ans", *texts, "_l0", "_l1", "_l2", "_l3")
+    as_text = labelled.select(
+        "company_key", "provider", "priority", "fetched_at", "http_status", "payload", "_ok", "_p1_ans",
+        "_p2_ans", *[_text(F.col(t)).alias(t) for t in texts + ["_l0", "_l1", "_l2", "_l3"]])
+    # Empty label values are skipped when choosing between the two labels of a field.
+    p3 = as_text.select("*", F.coalesce(F.nullif("_l0", F.lit("")), F.nullif("_l1", F.lit(""))).alias("_p3_emp"),
+                        F.coalesce(F.nullif("_l2", F.lit("")), F.nullif("_l3", F.lit(""))).alias("_p3_reg"))
+    p = F.col("priority")
+    p3_answered = F.col("_p3_emp").isNotNull() | F.col("_p3_reg").isNotNull()
+    answered = F.col("_ok") & (F.when(p == 1, F.col("_p1_ans")).when(p == 2, F.col("_p2_ans"))
+                               .when(p == 3, p3_answered).otherwise(F.lit(False)))
+    flagged = p3.withColumn("answered", F.coalesce(answered, F.lit(False)))
+
+    def pick(p1: str, p2: str, p3_value: Column) -> Column:
+        return F.when(F.col("answered"), F.when(p == 1, F.col(p1)).when(p == 2, F.col(p2)).when(p == 3, p3_value))
+
+    return flagged.select(
+        "company_key", "provider", "priority", "fetched_at", "answered",
+        pick("_p1_ind", "_p2_ind", F.lit(None).cast("string")).alias("industry"),
+        pick("_p1_emp", "_p2_emp", F.col("_p3_emp")).alias("company_size_numeric"),
+        pick("_p1_reg", "_p2_reg", F.col("_p3_reg")).alias("region"),
+        "http_status", "payload")
 
 
 def provider_cascade(responses: DataFrame) -> DataFrame:

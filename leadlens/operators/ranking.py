@@ -1,65 +1,36 @@
 """Global ranks without a single-partition window.
 
-Rows are grouped into ordered buckets: the leading sort keys plus a prefix of the
-tie-break key. Bucket sizes (one small aggregate) give each bucket's offset, and the
-row number is taken inside each bucket only. The ranks equal a row_number over the
-whole ordering, yet no task ever holds more than one bucket.
+Rows are grouped into ordered buckets: the values of the leading sort keys plus a short
+prefix of the text tie-break key. Bucket sizes (one small aggregate) give each bucket's
+offset, and the row number is taken inside each bucket only. The ranks equal a
+row_number over the whole ordering, yet no task holds more than one bucket, and a
+value shared by many rows is split further by the prefix.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _sort_key(c: Column) -> Column:
-    return c
+def _order(name: str, descending: bool):
+    return F.col(name).desc_nulls_last() if descending else F.col(name).asc_nulls_last()
 
 
-def global_rank(df: DataFrame, leading: list[Column], tie_break: Column, tie_prefix: Column,
+def global_rank(df: DataFrame, leading: list[tuple[str, bool]], tie_break: str, prefix_len: int = 2,
                 rank_col: str = "rank") -> DataFrame:
-    """row_number over (leading..., tie_break), computed bucket by bucket.
-
-    `leading` are sort expressions (for example ``F.col("score").desc()``); `tie_prefix`
-    must sort the same way as the start of `tie_break` (a prefix of the same text).
-    """
-    lead_exprs = [c for c in leading]
-    bucket_names = [f"_k{i}" for i in range(len(lead_exprs))] + ["_kp"]
-    base = df
-    # Leading keys are sort expressions; their underlying values are recovered by
-    # selecting the column the expression sorts.
-    raw = [_unsorted(c) for c in lead_exprs]
-    for name, c in zip(bucket_names, raw + [tie_prefix]):
-        base = base.withColumn(name, c)
-    sizes = base.groupBy(*bucket_names).agg(F.count(F.lit(1)).alias("_n"))
-    order = [_resort(F.col(n), c) for n, c in zip(bucket_names[:-1], lead_exprs)] + [F.col("_kp").asc_nulls_last()]
-    # One row per bucket; the bucket count is bounded by the distinct leading values
-    # times the distinct prefixes, not by the row count.
+    """row_number over the leading keys (name, descending), then `tie_break` ascending, nulls last."""
+    names = [n for n, _ in leading]
+    base = df.withColumn("_kp", F.substring(F.col(tie_break), 1, prefix_len))
+    buckets = names + ["_kp"]
+    sizes = base.groupBy(*buckets).agg(F.count(F.lit(1)).alias("_n"))
+    order = [_order(n, d) for n, d in leading] + [F.col("_kp").asc_nulls_last()]
     before = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bucket_names, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
-    joined = base.join(offsets, [base[n].eqNullSafe(offsets[n]) for n in bucket_names], "inner") \
-        .select(base["*"], offsets["_off"])
-    within = Window.partitionBy(*bucket_names).orderBy(tie_break)
+    # One row per bucket: the count is bounded by the distinct leading values times the
+    # distinct prefixes, not by the row count.
+    offsets = sizes.select(*buckets, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
+    cond = [base[b].eqNullSafe(offsets[b]) for b in buckets]
+    joined = base.join(offsets, cond, "inner").select(base["*"], offsets["_off"])
+    within = Window.partitionBy(*buckets).orderBy(F.col(tie_break).asc_nulls_last())
     out = joined.withColumn(rank_col, F.col("_off") + F.row_number().over(within))
-    return out.drop(*bucket_names, "_off")
-
-
-def _unsorted(c: Column) -> Column:
-    """The value under a sort expression such as col("x").desc()."""
-    expr = c._jc.expr()
-    if expr.getClass().getSimpleName() == "SortOrder":
-        from pyspark.sql.column import Column as _C
-        return _C(c._jc.expr().child().toString()) if False else F.expr(expr.child().sql())
-    return c
-
-
-def _resort(col: Column, template: Column) -> Column:
-    """Apply the direction and null ordering of `template` to `col`."""
-    expr = template._jc.expr()
-    if expr.getClass().getSimpleName() != "SortOrder":
-        return col.asc()
-    desc = expr.direction().sql() == "DESC"
-    nulls_first = expr.nullOrdering().sql() == "NULLS FIRST"
-    if desc:
-        return col.desc_nulls_first() if nulls_first else col.desc_nulls_last()
-    return col.asc_nulls_first() if nulls_first else col.asc_nulls_last()
+    return out.drop("_kp", "_off")
