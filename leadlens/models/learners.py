@@ -8,8 +8,11 @@ travel with the saved model, so scoring new rows never refits them.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
@@ -21,6 +24,10 @@ from pyspark.sql import functions as F
 from leadlens.models.prep import balanced_weights, boost_weight, class_counts, exact_medians, mean_std
 
 SEED = 42
+# Training rows per partition of an iterative fit. Each boosting round and tree level is a
+# Spark job over every partition, so partitions are sized to the data: tiny sets train
+# in one task, large ones spread over ceil(rows / this) tasks.
+ROWS_PER_PARTITION = 100_000
 
 
 @dataclass(frozen=True)
@@ -132,8 +139,14 @@ def fit_scorer(train: DataFrame, features: list[str], label: str, lrn: Learner,
         bw = boost_weight(counts)
         prepared = prepared.withColumn("_weight", F.when(F.col("_label") == 1, F.lit(bw)).otherwise(F.lit(1.0)))
         n_weight = counts.get(0, 0) + bw * counts.get(1, 0)
-    model = _estimator(lrn, n_weight).fit(prepared.select("_features", "_label",
-                                                          *(["_weight"] if lrn.weights else [])))
+    n_rows = sum(counts.values())
+    parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
+    train_set = prepared.select("_features", "_label", *(["_weight"] if lrn.weights else [])).repartition(parts)
+    train_set = train_set.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = _estimator(lrn, n_weight).fit(train_set)
+    finally:
+        train_set.unpersist()
     return PipelineModel(stages=[sql, assembler, model])
 
 

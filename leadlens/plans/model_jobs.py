@@ -28,7 +28,7 @@ KEY = ["src_file", "line_no"]
 IMPUTED = ["company_size", "days_engaged", "days_since_last_contact", "sale_stage_score", "payment_2024_clean",
            "payment_2023_clean"]
 IDENTITY = ["company", "job_title", "industry", "platform", "region", "outcome_class"]
-PARALLEL_FITS = 4
+PARALLEL_FITS = 8
 
 
 def _persist(df: DataFrame) -> DataFrame:
