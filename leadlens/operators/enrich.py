@@ -149,7 +149,7 @@ def provider_cascade(responses: DataFrame) -> DataFrame:
     fields = extract_provider_fields(responses.filter(F.col("http_status") == 200))
     record = F.struct("answered", "priority", "provider", "industry", "company_size_numeric", "region")
     latest = fields.groupBy("company_key", "provider").agg(
-        F.min_by(record, F.struct((F.lit(0) - F.unix_micros("fetched_at")).alias("t"),
+        F.min_by(record, F.struct((F.lit(0) - F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("t"),
                                   F.col("payload").alias("p"))).alias("rec"))
     best = latest.groupBy("company_key").agg(
         F.min_by("rec", F.when(F.col("rec.answered"), F.col("rec.priority"))).alias("rec"))

@@ -26,7 +26,7 @@ LATEST_COLUMNS = ["company_key", "provider", "priority", "fetched_at", "http_sta
 def latest_per_provider(rows: DataFrame) -> DataFrame:
     """Per key and provider, the latest status-200 response (ties: smallest payload)."""
     ok = rows.filter(F.col("http_status") == 200)
-    order = F.struct((F.lit(0) - F.unix_micros("fetched_at")).alias("t"), F.col("payload").alias("p"))
+    order = F.struct((F.lit(0) - F.unix_micros(F.col("fetched_at").cast("timestamp"))).alias("t"), F.col("payload").alias("p"))
     best = ok.groupBy("company_key", "provider").agg(F.min_by(F.struct(*LATEST_COLUMNS), order).alias("r"))
     return best.select(*[F.col(f"r.{c}").alias(c) for c in LATEST_COLUMNS])
 
@@ -77,8 +77,15 @@ def run_cache_stream(spark: SparkSession, responses_path: str, cache: DataFrame,
     re-running with the same folder resumes where the last run stopped.
     """
     schema = spark.read.parquet(responses_path).schema
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
-              .parquet(responses_path))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(responses_path)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(path).isFile():
+        # A single landed file: watch its folder for files of that name only.
+        reader = reader.option("pathGlobFilter", path.getName())
+        responses_path = path.getParent().toString()
+    stream = reader.parquet(responses_path)
     query = (stream.writeStream
              .foreachBatch(lambda df, batch_id: fold_batch(spark, state_root, df, batch_id))
              .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoint")
