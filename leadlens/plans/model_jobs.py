@@ -246,19 +246,21 @@ LEARNING_FRACTIONS = [0.2, 0.36, 0.52, 0.68, 0.84, 1.0]
 def learning_curve(spark: SparkSession, root: str) -> DataFrame:
     """Train and validation ROC-AUC of the eval forest on nested prefixes of each training fold."""
     data, names, _ = _lead_data(spark, root, "eval")
-    folded = PR.stratified_folds(data.drop("part"), "label", k=5)
-    ordered = _persist(folded.withColumn("_o", PR.seeded_hash(7)))
+    ordered = _persist(PR.stratified_folds(data.drop("part"), "label", k=5))
     lrn = L.learner("eval", "random_forest")
+    # Seeded order of each training fold: a distributed rank by hash, so the nested
+    # prefixes are exact row counts without a global sort in one task.
+    trains = {}
+    for k in range(5):
+        train = ordered.filter(F.col("fold") != k).withColumn("_all", F.lit(0))
+        trains[k] = _persist(PR.rank_in_class(train, "_all", seed=7).drop("_all", "_h"))
+    sizes_k = {k: trains[k].count() for k in range(5)}
     tasks = [(frac, k) for frac in LEARNING_FRACTIONS for k in range(5)]
 
     def run(task):
         frac, k = task
-        train = ordered.filter(F.col("fold") != k)
-        n = train.count()
-        m = max(2, int(round(frac * n)))
-        # The first m rows of the fold's seeded order: a prefix of the next fraction's rows.
-        cut = train.select("_o").orderBy("_o").limit(m).agg(F.max("_o")).first()[0]
-        subset = train.filter(F.col("_o") <= cut)
+        m = max(2, int(round(frac * sizes_k[k])))
+        subset = trains[k].filter(F.col("_rank") <= m)
         model = L.fit_scorer(subset, names, "label", lrn)
         tr = L.positive_probability(model, subset).select(F.lit("train").alias("side"), "probability", "label")
         va = L.positive_probability(model, ordered.filter(F.col("fold") == k)) \
