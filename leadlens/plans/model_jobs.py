@@ -134,7 +134,8 @@ def _fit_all(data: DataFrame, names: list[str], preset: str):
     for lrn, (_, scored) in zip(learners, fitted):
         part = scored.select(*KEY, "part", "label", "probability", F.lit(lrn.name).alias("model"))
         stacked = part if stacked is None else stacked.unionByName(part)
-    return {lrn.name: m for lrn, (m, _) in zip(learners, fitted)}, stacked
+    # Scored once and reused by every metric below.
+    return {lrn.name: m for lrn, (m, _) in zip(learners, fitted)}, _persist(stacked)
 
 
 def _pick_best(metrics: DataFrame, preset: str, by: str) -> str:
@@ -160,7 +161,7 @@ def _cv_scores(data: DataFrame, names: list[str], preset: str, folds: int = 5) -
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
-    return M.roc_auc(stacked, ["model", "fold"], one_class=0.0).select("model", "fold", "roc_auc")
+    return M.roc_auc(_persist(stacked), ["model", "fold"], one_class=0.0).select("model", "fold", "roc_auc")
 
 
 def _cv_table(per_fold: DataFrame) -> DataFrame:
@@ -273,6 +274,7 @@ def learning_curve(spark: SparkSession, root: str) -> DataFrame:
     stacked = results[0][0]
     for df, _ in results[1:]:
         stacked = stacked.unionByName(df)
+    stacked = _persist(stacked)
     sizes = spark.createDataFrame([(float(t[0]), float(r[1])) for t, r in zip(tasks, results)],
                                   "fraction double, n double").groupBy("fraction").agg(F.avg("n").alias("n_train"))
     auc = M.roc_auc(stacked, ["fraction", "fold", "side"], one_class=0.5)
