@@ -56,6 +56,15 @@ def cohort_rates(features: DataFrame) -> DataFrame:
     ).withColumn("rank_in_dimension", F.row_number().over(w))
 
 
+def baseline_from_segments(stats: DataFrame, label: str = "conversions") -> DataFrame:
+    """Overall rate from the segment rows: each dimension partitions all leads, so one
+    dimension's totals are the table's. Reading the segment aggregate again lets Spark
+    reuse its exchange instead of scanning the lead pipeline a second time."""
+    first = next(iter(DIMENSIONS))
+    return stats.filter(F.col("dimension") == first).agg(
+        F.coalesce(F.try_divide(F.sum(label), F.sum("n")), F.lit(0.0)).cast("double").alias("baseline"))
+
+
 def _lift(rate, baseline):
     return F.when(baseline == 0, F.lit(1.0)).otherwise(F.try_divide(rate, baseline))
 
@@ -69,7 +78,7 @@ def _shown():
 def cohort_lift_table(features: DataFrame) -> DataFrame:
     """Every segment with rate, lift, band, display flag and top-10 rank."""
     stats = segment_stats(features)
-    base = baseline_rate(features).select(F.col("converted_rate").alias("baseline"))
+    base = baseline_from_segments(stats)
     t = stats.crossJoin(base).select(
         "dimension", "segment", "n", "conversions", (F.col("conversions") / F.col("n")).alias("rate"),
         "baseline")
@@ -193,7 +202,7 @@ def bounded_aliases(aliases: DataFrame) -> DataFrame:
 def public_cohorts(features: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rates and lift on the confirmed label, relabelled with public aliases, no counts."""
     stats = segment_stats(features)
-    base = baseline_rate(features).select(F.col("confirmed_rate").alias("baseline"))
+    base = baseline_from_segments(stats, "confirmed")
     alias_rows = bounded_aliases(aliases)
     t = stats.join(F.broadcast(alias_rows), (stats.dimension == alias_rows.dimension) &
                    (stats.segment == alias_rows.value), "inner") \
