@@ -372,12 +372,12 @@ def pu_ensemble_icp_scores(spark: SparkSession, root: str) -> DataFrame:
     """0.4 similarity + 0.4 PU forest + 0.2 isolation, each rounded to one decimal first."""
     sim, names, model = _pu_forest(spark, root)
     pu = PR.minmax_rescale(L.positive_probability(model, sim, "pu_raw"), "pu_raw", "_pu")
-    feats, _ = _v3(spark, root)
-    iso = U.isolation_score(feats, names).select(*KEY, F.col("isolation_score").alias("_iso"))
-    joined = pu.join(iso, KEY, "inner")
-    out = joined.select(
+    # The isolation forest reads the same persisted rows, so the lead pipeline runs once
+    # and no join back on the key is needed.
+    both = U.isolation_score(pu, names)
+    out = both.select(
         *KEY, "company", "job_title", "industry", "outcome_class", "similarity_score",
-        round_half_even("_pu", 1).alias("pu_score"), round_half_even("_iso", 1).alias("isolation_score"))
+        round_half_even("_pu", 1).alias("pu_score"), round_half_even("isolation_score", 1).alias("isolation_score"))
     score = round_half_even(0.4 * F.col("similarity_score") + 0.4 * F.col("pu_score") +
                             0.2 * F.col("isolation_score"), 1)
     return out.withColumn("icp_v3_score", score).withColumn("icp_v3_tier", R.icp_tier("icp_v3_score"))
