@@ -114,6 +114,20 @@ def fit_naive_bayes(spark: SparkSession, root: str) -> DataFrame:
     return _single_model(spark, root, "lead", "lead", "naive_bayes")
 
 
+def _metrics_row(scored: DataFrame, one_class_auc: float = 0.0, one_class_ap_prevalence: bool = False) -> dict:
+    """ROC-AUC, average precision, F1 and Brier of one model's scored rows (p, y), as numbers.
+
+    Each metric is its own small distributed job over one model's predictions; only the
+    four numbers reach the driver, so stacking many fits never builds one giant plan.
+    """
+    auc = M.roc_auc(scored, [], one_class=one_class_auc).first()
+    ap = M.average_precision(scored, [], one_class_prevalence=one_class_ap_prevalence).first()
+    f1 = M.confusion_f1(scored, []).first()
+    br = M.brier_score(scored, []).first()
+    return {"roc_auc": auc["roc_auc"], "average_precision": ap["average_precision"], "f1": f1["f1"],
+            "brier": br["brier"]}
+
+
 def _holdout_metrics(scored: DataFrame, group: str) -> DataFrame:
     """roc_auc, average_precision, f1 and brier per model on the test part."""
     test = scored.filter(F.col("part") == "test").select(group, F.col("probability").alias("p"),
@@ -126,16 +140,27 @@ def _holdout_metrics(scored: DataFrame, group: str) -> DataFrame:
         .select(group, "roc_auc", "average_precision", "f1", "brier", "positives", "negatives")
 
 
-def _fit_all(data: DataFrame, names: list[str], preset: str):
-    """Fit every learner of a preset on the train part; returns models and stacked scores."""
+def _fit_all(data: DataFrame, names: list[str], preset: str, one_class_auc: float = 0.0,
+             one_class_ap_prevalence: bool = False):
+    """Fit every learner of a preset on the train part and measure it on the test part.
+
+    Returns the fitted models and a small table of hold-out metrics (one row per model).
+    """
     learners = L.PRESETS[preset]
-    fitted = _pool(lambda lrn: _fit_and_score(data, names, lrn), learners)
-    stacked = None
-    for lrn, (_, scored) in zip(learners, fitted):
-        part = scored.select(*KEY, "part", "label", "probability", F.lit(lrn.name).alias("model"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    # Scored once and reused by every metric below.
-    return {lrn.name: m for lrn, (m, _) in zip(learners, fitted)}, _persist(stacked)
+
+    def run(lrn):
+        model, scored = _fit_and_score(data, names, lrn)
+        test = scored.filter(F.col("part") == "test").select(F.col("probability").alias("p"),
+                                                             F.col("label").alias("y"))
+        return model, _metrics_row(_persist(test), one_class_auc, one_class_ap_prevalence)
+
+    fitted = _pool(run, learners)
+    spark = data.sparkSession
+    rows = [(lrn.name, m["roc_auc"], m["average_precision"], m["f1"], m["brier"])
+            for lrn, (_, m) in zip(learners, fitted)]
+    metrics = spark.createDataFrame(rows, "model string, roc_auc double, average_precision double, f1 double, "
+                                          "brier double")
+    return {lrn.name: mdl for lrn, (mdl, _) in zip(learners, fitted)}, metrics
 
 
 def _pick_best(metrics: DataFrame, preset: str, by: str) -> str:
@@ -145,7 +170,8 @@ def _pick_best(metrics: DataFrame, preset: str, by: str) -> str:
     return max(order, key=lambda n: (rows.get(n) if rows.get(n) is not None else -1.0, -order.index(n)))
 
 
-def _cv_scores(data: DataFrame, names: list[str], preset: str, folds: int = 5) -> DataFrame:
+def _cv_scores(data: DataFrame, names: list[str], preset: str, folds: int = 5,
+               one_class: float = 0.0) -> DataFrame:
     """Per model and fold: ROC-AUC of a model fitted on the other folds."""
     folded = _persist(PR.stratified_folds(data.drop("part"), "label", k=folds))
     tasks = [(lrn, k) for lrn in L.PRESETS[preset] for k in range(folds)]
@@ -153,15 +179,12 @@ def _cv_scores(data: DataFrame, names: list[str], preset: str, folds: int = 5) -
     def run(task):
         lrn, k = task
         model = L.fit_scorer(folded.filter(F.col("fold") != k), names, "label", lrn)
-        held = L.positive_probability(model, folded.filter(F.col("fold") == k))
-        return held.select(F.lit(lrn.name).alias("model"), F.lit(k).alias("fold"),
-                           F.col("probability").alias("p"), F.col("label").alias("y"))
+        held = L.positive_probability(model, folded.filter(F.col("fold") == k)) \
+            .select(F.col("probability").alias("p"), F.col("label").alias("y"))
+        return lrn.name, k, M.roc_auc(held, [], one_class=one_class).first()["roc_auc"]
 
-    parts = _pool(run, tasks)
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return M.roc_auc(_persist(stacked), ["model", "fold"], one_class=0.0).select("model", "fold", "roc_auc")
+    rows = _pool(run, tasks)
+    return data.sparkSession.createDataFrame(rows, "model string, fold int, roc_auc double")
 
 
 def _cv_table(per_fold: DataFrame) -> DataFrame:
@@ -180,8 +203,7 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     data, names, _ = _lead_data(spark, root, "lead")
-    _, stacked = _fit_all(data, names, "lead")
-    hold = _holdout_metrics(stacked, "model")
+    _, hold = _fit_all(data, names, "lead")
     cv = _cv_scores(data, names, "lead").groupBy("model").agg(F.avg("roc_auc").alias("cv_auc_mean"),
                                                               F.stddev_pop("roc_auc").alias("cv_auc_std"))
     table = _persist(hold.join(cv, "model", "left"))
@@ -192,8 +214,7 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 
 def _scored_best(spark, root, feature_set, preset, by):
     data, names, _ = _lead_data(spark, root, feature_set)
-    models, stacked = _fit_all(data, names, preset)
-    metrics = _holdout_metrics(stacked, "model")
+    models, metrics = _fit_all(data, names, preset)
     best = _pick_best(metrics, preset, by)
     return data, names, models, best
 
@@ -229,15 +250,10 @@ def problem_fit_icp_scores(spark: SparkSession, root: str) -> DataFrame:
 def model_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
     """Hold-out and five-fold metrics of the eval presets, without synthetic rows."""
     data, names, _ = _lead_data(spark, root, "eval")
-    _, stacked = _fit_all(data, names, "eval")
-    test = stacked.filter(F.col("part") == "test").select("model", F.col("probability").alias("p"),
-                                                          F.col("label").alias("y"))
-    auc = M.roc_auc(test, ["model"], one_class=0.5)
-    ap = M.average_precision(test, ["model"], one_class_prevalence=True)
-    f1 = M.confusion_f1(test, ["model"])
-    cv = _cv_scores(data, names, "eval").groupBy("model").agg(F.avg("roc_auc").alias("cv_auc_mean"),
-                                                              F.stddev_pop("roc_auc").alias("cv_auc_std"))
-    return auc.join(ap, "model").join(f1.select("model", "f1"), "model").join(cv, "model", "left").select(
+    _, hold = _fit_all(data, names, "eval", one_class_auc=0.5, one_class_ap_prevalence=True)
+    cv = _cv_scores(data, names, "eval", one_class=0.5).groupBy("model").agg(
+        F.avg("roc_auc").alias("cv_auc_mean"), F.stddev_pop("roc_auc").alias("cv_auc_std"))
+    return hold.join(cv, "model", "left").select(
         "model", "roc_auc", F.col("average_precision").alias("pr_auc"), "f1", "cv_auc_mean", "cv_auc_std")
 
 
@@ -266,25 +282,20 @@ def learning_curve(spark: SparkSession, root: str) -> DataFrame:
         tr = L.positive_probability(model, subset).select(F.lit("train").alias("side"), "probability", "label")
         va = L.positive_probability(model, ordered.filter(F.col("fold") == k)) \
             .select(F.lit("val").alias("side"), "probability", "label")
-        both = tr.unionByName(va).select(F.lit(frac).alias("fraction"), F.lit(k).alias("fold"), "side",
-                                         F.col("probability").alias("p"), F.col("label").alias("y"))
-        return both, m
+        train_auc = M.roc_auc(tr.select(F.col("probability").alias("p"), F.col("label").alias("y")), [],
+                              one_class=0.5).first()["roc_auc"]
+        val_auc = M.roc_auc(va.select(F.col("probability").alias("p"), F.col("label").alias("y")), [],
+                            one_class=0.5).first()["roc_auc"]
+        return float(frac), k, float(m), train_auc, val_auc
 
     results = _pool(run, tasks)
-    stacked = results[0][0]
-    for df, _ in results[1:]:
-        stacked = stacked.unionByName(df)
-    stacked = _persist(stacked)
-    sizes = spark.createDataFrame([(float(t[0]), float(r[1])) for t, r in zip(tasks, results)],
-                                  "fraction double, n double").groupBy("fraction").agg(F.avg("n").alias("n_train"))
-    auc = M.roc_auc(stacked, ["fraction", "fold", "side"], one_class=0.5)
-    g = auc.groupBy("fraction").agg(
-        F.avg(F.when(F.col("side") == "train", F.col("roc_auc"))).alias("train_auc_mean"),
-        F.stddev_pop(F.when(F.col("side") == "train", F.col("roc_auc"))).alias("train_auc_std"),
-        F.avg(F.when(F.col("side") == "val", F.col("roc_auc"))).alias("val_auc_mean"),
-        F.stddev_pop(F.when(F.col("side") == "val", F.col("roc_auc"))).alias("val_auc_std"))
-    return g.join(sizes, "fraction").select("fraction", "n_train", "train_auc_mean", "train_auc_std",
-                                            "val_auc_mean", "val_auc_std")
+    per_fit = spark.createDataFrame(results, "fraction double, fold int, n double, train_auc double, "
+                                             "val_auc double")
+    g = per_fit.groupBy("fraction").agg(
+        F.avg("n").alias("n_train"), F.avg("train_auc").alias("train_auc_mean"),
+        F.stddev_pop("train_auc").alias("train_auc_std"), F.avg("val_auc").alias("val_auc_mean"),
+        F.stddev_pop("val_auc").alias("val_auc_std"))
+    return g.select("fraction", "n_train", "train_auc_mean", "train_auc_std", "val_auc_mean", "val_auc_std")
 
 
 # ---------------------------------------------------------------- explanation
