@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions import rules as R
 from leadlens.functions.text import round_half_even, strip_ws
+from leadlens.models import explain as EX
 from leadlens.models import learners as L
 from leadlens.models import prep as PR
 from leadlens.models import unsupervised as U
@@ -331,6 +332,25 @@ def linear_shap(spark: SparkSession, root: str) -> DataFrame:
     return test.select(*KEY, F.inline(F.array(*vals)))
 
 
+def tree_shap(spark: SparkSession, root: str) -> DataFrame:
+    """Exact path-dependent Shapley values of the v1 forest's probability per test lead and feature."""
+    data, names, _ = _lead_data(spark, root, "v1")
+    model = L.fit_scorer(data.filter(F.col("part") == "train"), names, "label", L.learner("v1", "random_forest"))
+    test = model.stages[0].transform(data.filter(F.col("part") == "test"))
+    inputs = [f"_x_{i}" for i in range(len(names))]
+    return EX.tree_shap(test, KEY, inputs, names, L.classifier(model))
+
+
+def shap_importance(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
+    """Features ranked by mean absolute Shapley value over the test leads (the top `top`)."""
+    from pyspark.sql import Window
+    per_feature = tree_shap(spark, root).groupBy("feature").agg(F.avg(F.abs("value")).alias("mean_abs"))
+    # One row per feature (a few dozen) after the aggregate: a single-partition window is bounded here.
+    w = Window.orderBy(F.col("mean_abs").desc(), F.col("feature"))
+    ranked = per_feature.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "mean_abs")
+    return ranked.filter(F.col("rank") <= top)
+
+
 # ---------------------------------------------------------------- PU ensemble
 def _v3(spark, root):
     feats = feature_table(spark, root)
