@@ -11,7 +11,7 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    # Arrow for the few Pandas-backed steps (isolation forest, TreeSHAP, SMOTE).
+    # Arrow for the few Pandas-backed steps (isolation forest, TreeSHAP).
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
