@@ -111,3 +111,22 @@ def test_shap_importance_ranks_mean_absolute_values(spark, small):
     assert list(ranked.sort_values("rank")["feature"]) == list(expect["feature"])
     assert np.allclose(ranked.sort_values("rank")["mean_abs"], expect["a"])
     assert list(ranked["rank"].sort_values()) == list(range(1, len(expect) + 1))
+
+
+def test_tree_shap_adds_up_to_the_forest_on_odd_tables(spark, data_dir):
+    import os
+    from leadlens.plans import model_jobs
+    odd = os.path.join(data_dir, "odd")
+    shap = model_jobs.tree_shap(spark, odd).toPandas()
+    forest = model_jobs.fit_random_forest(spark, odd).filter("part = 'test'").toPandas()
+    n_features = shap["feature"].nunique()
+    per_key = shap.groupby(["src_file", "line_no"]).agg(total=("value", "sum"), cells=("value", "size"),
+                                                         base=("base_value", "first"))
+    prob = forest.groupby(["src_file", "line_no"])["probability"].agg(["mean", "size"])
+    assert len(per_key) == len(prob)
+    joined = per_key.join(prob)
+    # A key repeated in the input carries one block of features per copy; compare means.
+    assert (joined["cells"] == joined["size"] * n_features).all()
+    recon = joined["base"] + joined["total"] / joined["size"]
+    assert np.allclose(recon, joined["mean"], atol=1e-6)
+    assert shap["value"].notna().all()
