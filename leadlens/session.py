@@ -35,6 +35,14 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return None
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """Folder for intermediate files that the driver and all executors can reach.
+
+    The checkpoint folder, or else the warehouse, which a cluster keeps on shared storage too.
+    """
+    return (checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a table that many later steps reuse.
 
