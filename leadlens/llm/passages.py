@@ -1,9 +1,11 @@
 """Repeated passages across documents, found by sorting text suffixes, and removed byte by byte.
 
 A string of LENGTH bytes is repeated if it also starts in a document with a smaller id. To sort suffixes
-on many machines, each is sent where its anchor leads: the least hash among its 16-byte strings. Equal
+on many machines, each is sent where its anchor leads: the least hash among its 20-byte strings. Equal
 strings have equal anchors, and neighbouring suffixes mostly share one, so they travel together as
-one slice of text. Anchors that only one document has are ruled out first, by their hashes alone.
+one slice of text. Slices are first compared by hashes of anchor and content, without their text: what is
+equal as a whole, or has an anchor of its own, is settled there. Only slices that share an anchor but
+differ, as at the edges of a repeated passage, are sent as text and sorted.
 
 Where suffixes meet they are ordered deep-shallow: a multikey quicksort looks at a shallow prefix, eight bytes
 at a time, and blind tries order the groups that still agree.
@@ -15,17 +17,20 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.llm.shared import whole_keys
 from leadlens.sources.tables import read_table
 
-GRAM = 16
+GRAM = 20
 #: Bytes whose suffixes are hashed at once; positions take the low bits of a key.
 PIECE, PLACE_BITS = 1 << 20, 24
 PLACE = np.uint64((1 << PLACE_BITS) - 1)
 SHALLOW = 16
+#: Documents whose texts a task looks at together, about.
+GROUP_DOCS = 1000
 
 
 def words_at(text: np.ndarray) -> np.ndarray:
@@ -36,12 +41,30 @@ def words_at(text: np.ndarray) -> np.ndarray:
     return x
 
 
+def powers(base: int, count: int) -> np.ndarray:
+    """base ** 0, 1, .. modulo 2 ** 64."""
+    found = np.full(count, np.uint64(base))
+    found[0] = 1
+    return np.multiply.accumulate(found)
+
+
+BASE = 0x9E3779B97F4A7C15
+UP, DOWN = (powers(b, 2 * PIECE) for b in (BASE, pow(BASE, -1, 1 << 64)))
+
+
 class Slices:
-    """Runs of neighbouring suffixes with one anchor: text number, first start, number of starts, anchor."""
+    """Runs of neighbouring suffixes with one anchor.
+
+    Arrays of text number, first start, number of starts, anchor (40 bits) and content hash (48 bits).
+    """
 
     def __init__(self, texts: list[bytes], length: int):
-        parts = [self._of(piece, length) for piece in self._pieces(texts, length)] or [np.empty((4, 0), np.int64)]
-        self.text, self.start, self.count, self.anchor = np.concatenate(parts, axis=1)
+        parts = [self._of(piece, length) for piece in self._pieces(texts, length)] or [np.empty((5, 0), np.int64)]
+        self.text, self.start, self.count, self.anchor, self.content = np.concatenate(parts, axis=1)
+
+    def ids(self) -> np.ndarray:
+        """Anchor and content in one number, to name a slice within its document."""
+        return (self.anchor.astype(np.uint64) * np.uint64(BASE) ^ self.content.astype(np.uint64)).view(np.int64)
 
     @staticmethod
     def _pieces(texts: list[bytes], length: int) -> Iterator[list[tuple[int, int, bytes]]]:
@@ -61,8 +84,10 @@ class Slices:
     @staticmethod
     def _of(piece: list[tuple[int, int, bytes]], length: int) -> np.ndarray:
         words = words_at(np.frombuffer(b"".join(p[2] for p in piece), np.uint8))
-        grams = (words[:-8] * np.uint64(0x9E3779B97F4A7C15)) ^ (words[8:] * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(7))
-        grams = (grams ^ (grams >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+        grams = np.zeros(len(words) - GRAM + 8, np.uint64)
+        for at in (*range(0, GRAM - 8, 8), GRAM - 8):
+            grams = (grams ^ words[at: at + len(grams)]) * np.uint64(0xD6E8FEB86659FD93)
+            grams ^= grams >> np.uint64(32)
         # Least hash of the grams inside each string; the earliest place wins ties.
         least = (grams & ~PLACE) | np.arange(len(grams), dtype=np.uint64)
         width, need = 1, length - GRAM + 1
@@ -82,7 +107,12 @@ class Slices:
         count = np.diff(np.append(seen[begin], seen[-1] + 1))
         part = np.searchsorted(ends, begin, side="right")
         numbers, offsets = (np.array([p[k] for p in piece], np.int64) for k in (0, 1))
-        return np.stack([numbers[part], begin - firsts[part] + offsets[part], count, (least[begin] >> np.uint64(PLACE_BITS)).astype(np.int64)])
+        # Content hash: mixed words times rising powers, summed over the slice and shifted back to its start.
+        mixed = (words ^ (words >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+        total = np.concatenate([[np.uint64(0)], np.cumsum((mixed ^ (mixed >> np.uint64(32))) * UP[: len(words)], dtype=np.uint64)])
+        content = (total[begin + count + length - 8] - total[begin]) * DOWN[begin]
+        content = (content ^ (content >> np.uint64(33))) * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(16)
+        return np.stack([numbers[part], begin - firsts[part] + offsets[part], count, (least[begin] >> np.uint64(PLACE_BITS)).astype(np.int64), content.astype(np.int64)])
 
 
 class BlindTrie:
@@ -168,130 +198,156 @@ def runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
-def shared_anchors(docs: DataFrame, length: int, parts: int) -> DataFrame:
-    """Anchors that more than one document has: (doc_id, anchors), several rows a document.
+def narrow(values: np.ndarray, width: int) -> bytes:
+    """Numbers in `width` bytes each."""
+    return values.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def widen(data: bytes, width: int) -> np.ndarray:
+    wide = np.zeros((len(data) // width, 8), np.uint8)
+    wide[:, :width] = np.frombuffer(data, np.uint8).reshape(-1, width)
+    return wide.view("<i8").ravel()
+
+
+def changes(*columns: np.ndarray) -> np.ndarray:
+    """Flags of the rows that differ from the row before in some column."""
+    return np.concatenate([[True], np.logical_or.reduce([c[1:] != c[:-1] for c in columns])]) if len(columns[0]) else np.empty(0, bool)
 
-    A task settles what repeats among its own documents and sends each of its anchors on once, so that
-    an anchor in a large share of all documents costs a row per task.
+
+def by_group(owner: np.ndarray, ids: np.ndarray, groups: int, settled: bool) -> pd.DataFrame:
+    """Slices (by owner and name) as one row for each group of documents."""
+    order = np.lexsort((owner, owner % groups))
+    owner, ids = owner[order], ids[order]
+    cuts = np.append(np.flatnonzero(changes(owner % groups)), len(owner)).tolist()
+    rows = [(owner[a] % groups, settled, *pack_owners(owner[a:b]), ids[a:b].tobytes()) for a, b in zip(cuts, cuts[1:])]
+    return pd.DataFrame(rows, columns=["group", "settled", "owners", "counts", "ids"])
+
+
+def pack_owners(owner: np.ndarray) -> tuple[bytes, bytes]:
+    """Sorted owners as their distinct values and how often each occurs."""
+    own, counts = np.unique(owner, return_counts=True)
+    return own.tobytes(), counts.astype("<u2" if len(owner) < 1 << 16 else "<u4").tobytes()
+
+
+def unpack_owners(owners: bytes, counts: bytes) -> np.ndarray:
+    return np.repeat(np.frombuffer(owners, np.int64), np.frombuffer(counts, f"<u{len(counts) * 8 // len(owners)}"))
+
+
+def compare_slices(docs: DataFrame, length: int, parts: int, groups: int) -> DataFrame:
+    """Compare the slices of all documents by hashes: (group, settled, owners, counts, ids).
+
+    Settled slices are wholly in a smaller document. The others are the first of their kind but share their
+    anchor with different ones of other documents. A task settles what repeats among its own documents
+    and sends each kind of slice on once, so that one found in a large share of all documents costs a row per task.
     """
     buckets = 4 * parts
 
     def hashes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            ids, found = frame["doc_id"].to_numpy(np.int64), Slices(text_bytes(frame["text"]), length)
-            if not len(found.anchor):
+            found = Slices(text_bytes(frame["text"]), length)
+            if not len(found.text):
                 continue
-            both = np.unique(found.anchor << 24 | found.text)  # a frame has fewer than 1 << 24 rows
-            anchor, text = both >> 24, both & (1 << 24) - 1
-            first = np.concatenate([[True], anchor[1:] != anchor[:-1]])
-            again = ~first | np.concatenate([~first[1:], [False]])
-            yield pack(text[again], anchor[again], ids, lambda texts, _: texts % buckets, True)
-            yield pack(text[first], anchor[first], ids, lambda _, anchors: anchors % buckets, False)
-
-    def pack(text: np.ndarray, anchor: np.ndarray, ids: np.ndarray, key, known: bool) -> pd.DataFrame:
-        bucket = key(text, anchor)
-        order = np.lexsort((text, bucket))
-        text, anchor, bucket = text[order], anchor[order], bucket[order]
-        cuts = np.flatnonzero(np.concatenate([[True], bucket[1:] != bucket[:-1]])) if len(text) else []
-        rows = []
-        for b, t, a in zip(bucket[cuts], np.split(text, cuts[1:]), np.split(anchor, cuts[1:])):
-            own, counts = np.unique(t, return_counts=True)
-            rows.append((int(b), known, ids[own].tobytes(), counts.astype("<u4").tobytes(), a.astype("<i8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()))
-        return pd.DataFrame(rows, columns=["bucket", "known", "ids", "counts", "anchors"])
+            owner, ids = frame["doc_id"].to_numpy(np.int64)[found.text], found.ids()
+            order = np.lexsort((owner, found.content, found.anchor))
+            owner, ids, anchor, content = owner[order], ids[order], found.anchor[order], found.content[order]
+            new = changes(anchor, content)
+            later = owner > owner[new][np.cumsum(new) - 1]
+            yield by_group(owner[later], ids[later], groups, True)
+            owner, anchor, content = owner[new], anchor[new], content[new]
+            order = np.lexsort((owner, anchor % buckets))
+            owner, anchor, content = owner[order], anchor[order], content[order]
+            cuts = np.append(np.flatnonzero(changes(anchor % buckets)), len(anchor)).tolist()
+            rows = [(anchor[a] % buckets, *pack_owners(owner[a:b]), narrow(anchor[a:b], 5), narrow(content[a:b], 6)) for a, b in zip(cuts, cuts[1:])]
+            yield pd.DataFrame(rows, columns=["bucket", "owners", "counts", "anchors", "contents"])
 
     def meet(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        new = []
+        sent = []
         for frame in frames:
-            for known, ids, counts, anchors in zip(frame["known"], frame["ids"], frame["counts"], frame["anchors"]):
-                wide = np.zeros((len(anchors) // 5, 8), np.uint8)
-                wide[:, :5] = np.frombuffer(anchors, np.uint8).reshape(-1, 5)
-                owner = np.repeat(np.frombuffer(ids, np.int64), np.frombuffer(counts, "<u4"))
-                if known:
-                    yield by_document(owner, wide.view("<i8").ravel())
-                else:
-                    new.append((owner, wide.view("<i8").ravel()))
-        if new:
-            owner, anchor = (np.concatenate(x) for x in zip(*new))
-            order = np.argsort(anchor, kind="stable")
-            owner, anchor = owner[order], anchor[order]
-            same = anchor[1:] == anchor[:-1]
-            again = np.concatenate([[False], same]) | np.concatenate([same, [False]])
-            yield by_document(owner[again], anchor[again])
-
-    def by_document(owner: np.ndarray, anchor: np.ndarray) -> pd.DataFrame:
-        order = np.argsort(owner, kind="stable")
-        owner, anchor = owner[order], anchor[order]
-        cuts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]])) if len(owner) else np.empty(0, np.int64)
-        return pd.DataFrame({"doc_id": owner[cuts], "anchors": [a.tobytes() for a in np.split(anchor, cuts[1:])] if len(owner) else []})
-
-    sent = docs.select("doc_id", "text").mapInPandas(hashes, "bucket int, known boolean, ids binary, counts binary, anchors binary")
-    return sent.repartition(parts, "bucket").mapInPandas(meet, "doc_id long, anchors binary")
-
-
-def repeated_starts(texts: DataFrame, length: int, parts: int) -> DataFrame:
+            known = frame["bucket"].isna()
+            yield frame.loc[known, ["group", "settled", "owners", "counts", "ids"]]
+            for owners, counts, anchors, contents in frame.loc[~known, ["owners", "counts", "anchors", "contents"]].itertuples(index=False):
+                sent.append((unpack_owners(owners, counts), widen(anchors, 5), widen(contents, 6)))
+        if sent:
+            owner, anchor, content = (np.concatenate(x) for x in zip(*sent))
+            sent.clear()
+            order = np.lexsort((owner, content, anchor))
+            owner, anchor, content = owner[order], anchor[order], content[order]
+            ids = (anchor.astype(np.uint64) * np.uint64(BASE) ^ content.astype(np.uint64)).view(np.int64)
+            new, among = changes(anchor, content), np.cumsum(changes(anchor)) - 1
+            later = owner > owner[new][np.cumsum(new) - 1]
+            yield by_group(owner[later], ids[later], groups, True)
+            owner, ids, among = owner[new], ids[new], among[new]
+            low, high = np.full(among[-1] + 1, np.iinfo(np.int64).max), np.full(among[-1] + 1, np.iinfo(np.int64).min)
+            np.minimum.at(low, among, owner)
+            np.maximum.at(high, among, owner)
+            mixed = (low < high)[among]
+            yield by_group(owner[mixed], ids[mixed], groups, False)
+
+    kind = "group long, settled boolean, owners binary, counts binary, ids binary"
+    columns = ["group", "settled", "owners", "counts", "ids", "bucket", "anchors", "contents"]
+    sent = docs.select("doc_id", "text").mapInPandas(lambda frames: (f.reindex(columns=columns) for f in hashes(frames)),
+                                                     f"{kind}, bucket int, anchors binary, contents binary")
+    return sent.repartition(parts, F.coalesce("bucket", F.col("group") % buckets)).mapInPandas(meet, kind)
+
+
+def repeated_starts(texts: DataFrame, found: DataFrame, length: int, parts: int) -> DataFrame:
     """Places where repeated strings start: (doc_id, text_hash, starts, counts), several rows a document.
 
-    Takes (doc_id, text, text_hash, anchors), and looks at suffixes with one of these anchors only.
+    Takes (group, doc_id, text) and what `compare_slices` found.
     """
     kind = "doc_id long, text_hash long, starts array<int>, counts array<int>"
 
-    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            frame = frame.sort_values("doc_id", kind="stable")
-            content, found = text_bytes(frame["text"]), None
-            found = Slices(content, length)
-            wanted = np.unique(np.concatenate([np.frombuffer(a, np.int64) << 24 | i for i, many in enumerate(frame["anchors"]) for a in many]))
-            kept = np.isin(found.anchor << 24 | found.text, wanted)
-            ids, hashes = frame["doc_id"].tolist(), frame["text_hash"].tolist()
-            first: dict[bytes, int] = {}
-            sent, known = [], {}
-            for i, start, count, anchor in zip(*(x[kept].tolist() for x in (found.text, found.start, found.count, found.anchor))):
-                piece = content[i][start: start + count + length - 1]
-                if first.setdefault(piece, ids[i]) < ids[i]:  # a smaller document of this task has it all
-                    known.setdefault(i, ([], []))[0].append(start)
-                    known[i][1].append(count)
-                else:
-                    sent.append((anchor, ids[i], hashes[i], [start], [count], piece))
-            sent += [(-1 - i, ids[i], hashes[i], *places, None) for i, places in known.items()]
-            yield pd.DataFrame(sent, columns=["anchor", "doc_id", "text_hash", "starts", "counts", "piece"])
+    def cut(texts: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
+        columns = ["anchor", "doc_id", "text_hash", "starts", "counts", "piece"]
+        texts = texts[texts["doc_id"].notna()]
+        if texts.empty or found.empty:
+            return pd.DataFrame(columns=columns)
+        content, doc_ids = text_bytes(texts["text"]), texts["doc_id"].to_numpy(np.int64)
+        hashes = np.array([xxhash.xxh3_64_intdigest(t) for t in content], np.uint64).view(np.int64)
+        slices = Slices(content, length)
+
+        def named(owner: np.ndarray, ids: np.ndarray) -> np.ndarray:
+            return ids ^ (owner.astype(np.uint64) * np.uint64(0xC2B2AE3D27D4EB4F)).view(np.int64)
+
+        names, sent = named(doc_ids[slices.text], slices.ids()), []
+        settled, mixed = (np.isin(names, np.concatenate([np.empty(0, np.int64), *(
+            named(unpack_owners(r.owners, r.counts), np.frombuffer(r.ids, np.int64)) for r in found.itertuples() if r.settled == x)])) for x in (True, False))
+        # Neighbouring settled slices make one run of starts.
+        text, start, count = slices.text[settled], slices.start[settled], slices.count[settled]
+        new = np.flatnonzero(changes(text, start - np.cumsum(count) + count))
+        if len(new):
+            total, cuts = np.add.reduceat(count, new), np.append(np.flatnonzero(changes(text[new])), len(new)).tolist()
+            for a, b in zip(cuts, cuts[1:]):
+                i = text[new[a]]
+                sent.append((-1 - i, doc_ids[i], hashes[i], start[new[a:b]], total[a:b], None))
+        for i, s, n, anchor in zip(*(x[mixed].tolist() for x in (slices.text, slices.start, slices.count, slices.anchor))):
+            sent.append((anchor, doc_ids[i], hashes[i], (s,), (n,), content[i][s: s + n + length - 1]))
+        return pd.DataFrame(sent, columns=columns)
 
     def judge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in whole_keys(frames, "anchor"):
             settled = frame["piece"].isna().to_numpy()
             yield frame.loc[settled, ["doc_id", "text_hash", "starts", "counts"]]
-            frame = frame[~settled].reset_index(drop=True)
+            frame = frame[~settled]
             if frame.empty:
                 continue
-            code, pieces = pd.factorize(frame["piece"])
-            ids = frame["doc_id"].to_numpy(np.int64)
-            owner = np.full(len(pieces), np.iinfo(np.int64).max)
-            np.minimum.at(owner, code, ids)
-            yield frame.loc[ids > owner[code], ["doc_id", "text_hash", "starts", "counts"]]
-            # The first owner of a slice may still share a part of it with another slice of the same anchor.
-            anchor = np.zeros(len(pieces), np.int64)
-            anchor[code] = frame["anchor"].to_numpy(np.int64)
-            _, group, size = np.unique(anchor, return_inverse=True, return_counts=True)
-            mixed = np.flatnonzero(size[group] > 1)
-            if not len(mixed):
-                continue
-            counts = np.array([len(pieces[c]) - length + 1 for c in mixed])
+            counts = np.array([n[0] for n in frame["counts"]])
             base = np.concatenate([[0], np.cumsum(counts + length - 1)[:-1]])
-            of = np.repeat(np.arange(len(mixed)), counts)
+            of = np.repeat(np.arange(len(frame)), counts)
             starts = base[of] + np.arange(len(of)) - np.repeat(np.cumsum(counts) - counts, counts)
-            order, string = sort_suffixes(b"".join(pieces[c] for c in mixed), starts, length)
-            owners = owner[mixed][of]
-            least = np.minimum.reduceat(owners[order], np.flatnonzero(np.diff(string, prepend=-1)))
+            order, string = sort_suffixes(b"".join(frame["piece"]), starts, length)
+            owner = frame["doc_id"].to_numpy(np.int64)[of[order]]
+            least = np.minimum.reduceat(owner, np.flatnonzero(np.diff(string, prepend=-1)))
             repeated = np.zeros(len(of), bool)
-            repeated[order] = least[string] < owners[order]
-            parts_of = dict(zip(mixed.tolist(), np.split(repeated, np.cumsum(counts)[:-1])))
+            repeated[order] = least[string] < owner
             rows = []
-            for i in np.flatnonzero((ids == owner[code]) & np.isin(code, mixed)).tolist():
-                if (flags := parts_of[int(code[i])]).any():
+            for i, flags in enumerate(np.split(repeated, np.cumsum(counts)[:-1])):
+                if flags.any():
                     at, long = runs(flags)
-                    rows.append((ids[i], frame["text_hash"].iat[i], (at + frame["starts"].iat[i][0]).tolist(), long.tolist()))
+                    rows.append((frame["doc_id"].iat[i], frame["text_hash"].iat[i], (at + frame["starts"].iat[i][0]).tolist(), long.tolist()))
             yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "starts", "counts"])
 
-    slices = texts.mapInPandas(cut, f"anchor long, {kind}, piece binary")
+    slices = texts.groupBy("group").cogroup(found.groupBy("group")).applyInPandas(cut, f"anchor long, {kind}, piece binary")
     return slices.repartition(parts, "anchor").sortWithinPartitions("anchor").mapInPandas(judge, kind)
 
 
@@ -303,32 +359,33 @@ def remove_repeated_passages(docs: DataFrame, length: int = 50) -> DataFrame:
     are empty. Rows that share an id do not count as repeats of each other. Documents without an id neither
     lose text nor take any.
     """
-    if not SHALLOW <= length <= PIECE:
-        raise ValueError(f"length must lie between {SHALLOW} and {PIECE}")
+    if not GRAM <= length <= PIECE:
+        raise ValueError(f"length must lie between {GRAM} and {PIECE}")
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    rows = docs.select("doc_id", "text")
-    anchors = shared_anchors(rows.where("doc_id is not null"), length, parts).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors"))
-    suspects = rows.join(anchors.hint("shuffle_hash"), "doc_id").withColumn("text_hash", F.xxhash64("text"))
-    places = (repeated_starts(suspects, length, parts).groupBy("doc_id")
-              .agg(F.collect_list(F.struct("text_hash", "starts", "counts")).alias("places")))
-
-    def remove(texts: pd.Series, hashes: pd.Series, places: pd.Series) -> pd.DataFrame:
-        out = []
-        for text, own, found in zip(text_bytes(texts), hashes, places):
-            edges = np.zeros(len(text) + 1, np.int64)
-            for p in found if found is not None else ():
-                if p["text_hash"] == own:
-                    np.add.at(edges, p["starts"], 1)
-                    np.add.at(edges, np.asarray(p["starts"]) + p["counts"] + length - 1, -1)
-            gone = np.cumsum(edges[:-1]) > 0
-            at, long = runs(gone)
-            kept = np.frombuffer(text, np.uint8)[~gone].tobytes() if len(at) else text
-            out.append((len(text), kept, [{"start": s, "end": s + n} for s, n in zip(at.tolist(), long.tolist())]))
-        return pd.DataFrame(out, columns=["n_bytes", "kept", "removed"])
-
-    made = F.pandas_udf(remove, "n_bytes long, kept binary, removed array<struct<start: int, end: int>>")
-    return (rows.join(places.hint("shuffle_hash"), "doc_id", "left")
-            .select("doc_id", made(F.col("text"), F.xxhash64("text"), F.col("places")).alias("made")).select("doc_id", "made.*"))
+    groups = docs.count() // GROUP_DOCS * 2 + 1
+    group = F.pmod(F.coalesce("doc_id", F.crc32("text"), F.lit(0)), F.lit(groups)).alias("group")
+    rows = docs.select(group, "doc_id", "text")
+    found = compare_slices(rows.where("doc_id is not null"), length, parts, groups)
+    places = repeated_starts(rows, found, length, parts).withColumn("group", F.pmod("doc_id", F.lit(groups)))
+
+    def remove(texts: pd.DataFrame, places: pd.DataFrame) -> pd.DataFrame:
+        out, of = [], {k: (np.concatenate(v["starts"].to_list()), np.concatenate(v["counts"].to_list())) for k, v in places.groupby(["doc_id", "text_hash"])}
+        for doc_id, text in zip(texts["doc_id"], text_bytes(texts["text"])):
+            found = of.get((doc_id, np.uint64(xxhash.xxh3_64_intdigest(text)).view(np.int64))) if of else None
+            removed = []
+            if found:
+                edges = np.zeros(len(text) + 1, np.int64)
+                np.add.at(edges, found[0], 1)
+                np.add.at(edges, found[0] + found[1] + length - 1, -1)
+                gone = np.cumsum(edges[:-1]) > 0
+                at, long = runs(gone)
+                removed = [{"start": s, "end": s + n} for s, n in zip(at.tolist(), long.tolist())]
+            out.append((doc_id, len(text), np.frombuffer(text, np.uint8)[~gone].tobytes() if removed else text, removed))
+        return pd.DataFrame(out, columns=["doc_id", "n_bytes", "kept", "removed"]).astype({"doc_id": "Int64"})
+
+    # The texts are shuffled once, by group, for this step and the one before.
+    return (rows.groupBy("group").cogroup(places.groupBy("group"))
+            .applyInPandas(remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start: int, end: int>>"))
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
