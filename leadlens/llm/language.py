@@ -89,7 +89,7 @@ def identify_languages(pages: DataFrame, docs: DataFrame) -> DataFrame:
         for text in texts:
             cells = trigram_cells(text)
             logs = model.value[:, cells].sum(1) / CORRELATED
-            odds = np.exp(logs - logs.max())
+            odds = np.exp(logs - logs.max(initial=-np.inf))
             out.append((odds / odds.sum()).tolist())
         return pd.Series(out)
 

@@ -199,7 +199,8 @@ def near_links(prints: DataFrame, radius: int) -> DataFrame:
 
 
 def near_duplicate_groups(prints: DataFrame, radius: int) -> DataFrame:
-    """Group the rows (doc_id, fp) by fingerprint links; adds component_id, the group's smallest doc_id.
+    """Group the rows (doc_id, fp) by fingerprint links; adds component, the group's smallest
+    fingerprint, and component_id, its smallest doc_id.
 
     Equal fingerprints are one node, so a group of copies costs one row however large it is.
     Null ids are ignored in the minimum; a group with no id at all gets a null component_id.
@@ -209,7 +210,7 @@ def near_duplicate_groups(prints: DataFrame, radius: int) -> DataFrame:
     named = (classes.join(found, classes.fp == found.node, "left")
              .select("fp", "first_id", F.coalesce("component", "fp").alias("component")))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return prints.join(named.join(first, "component").select("fp", "component_id"), "fp")
+    return prints.join(named.join(first, "component").select("fp", "component", "component_id"), "fp")
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int = 4) -> DataFrame:
@@ -221,7 +222,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 4, radius: int =
     marked = docs.withColumn("_fp", fingerprint(F.col("text"), shingle_words))
     prints = materialize(marked.select("doc_id", F.col("_fp").alias("fp")))
     groups = near_duplicate_groups(prints, radius)
-    keep = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component_id")
+    keep = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("component", "component_id")
             .agg(F.min("fp").alias("fp")))
     kept = marked.join(keep, marked["doc_id"].eqNullSafe(keep["component_id"]) & (marked["_fp"] == keep["fp"]), "left_semi")
     return kept.dropDuplicates(["doc_id", "_fp"]).drop("_fp")
