@@ -114,9 +114,9 @@ def churn_segment_profile(spark: SparkSession, root: str) -> DataFrame:
 def churn_report(spark: SparkSession, root: str) -> DataFrame:
     """Paying and churned accounts with labels, best scores, churn segment and map position."""
     z = _churn_z(_scored_accounts(spark, root))
-    seg = _segments(z).select("company", "segment")
-    land = _landscape(z)
-    joined = land.join(seg, land["company"].eqNullSafe(seg["company"]), "left").drop(seg["company"])
+    # Both sides come from the same rows: the right key gets a name of its own, so that only it is dropped.
+    seg = _segments(z).select(F.col("company").alias("segment_company"), "segment")
+    joined = _landscape(z).join(seg, F.col("company").eqNullSafe(F.col("segment_company")), "left")
     return joined.select("company", "group", "industry_label", "size_band", "seniority", "icp_v3_score",
                          "icp_v3_tier", "segment", "pc1", "pc2")
 
