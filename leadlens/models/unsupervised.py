@@ -14,8 +14,8 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import PCA
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
@@ -87,26 +87,28 @@ def _grow(x: np.ndarray, rng: np.random.Generator, depth: int, limit: int, nodes
     return idx
 
 
-def fit_isolation_forest(sample: pd.DataFrame, n_trees: int, psi: int, seed: int = SEED) -> dict:
-    """Grow trees from a per-tree sample (columns tree, z); returns flat node arrays."""
-    rng = np.random.default_rng(seed)
+def fit_isolation_forest(sample: DataFrame, n_trees: int, psi: int, seed: int = SEED) -> dict:
+    """Grow one tree per group of the sample (tree, z); returns flat node arrays of all trees.
+
+    Trees grow side by side on the executors. What reaches the driver is the forest: fewer than 2 x psi
+    nodes a tree.
+    """
     limit = int(math.ceil(math.log2(max(psi, 2))))
-    feats, thr, left, right, leaf, roots = [], [], [], [], [], []
-    for t in range(n_trees):
-        rows = sample.loc[sample["tree"] == t, "z"]
-        x = np.array([np.asarray(v, dtype=float) for v in rows]) if len(rows) else np.zeros((0, 1))
-        nodes: list = []
-        _grow(x, rng, 0, limit, nodes)
-        base = len(feats)
-        roots.append(base)
-        for f, th, lft, rgt, lv in nodes:
-            feats.append(f)
-            thr.append(th)
-            left.append(lft + base if lft >= 0 else -1)
-            right.append(rgt + base if rgt >= 0 else -1)
-            leaf.append(lv)
-    return {"f": np.array(feats), "t": np.array(thr), "l": np.array(left), "r": np.array(right),
-            "leaf": np.array(leaf), "roots": np.array(roots), "c": _c_factor(psi), "depth": limit}
+
+    def grow(rows: pd.DataFrame) -> pd.DataFrame:
+        tree, nodes = int(rows["tree"].iat[0]), []
+        x = np.array([np.asarray(v, dtype=float) for v in rows["z"]])
+        _grow(x[np.lexsort(x.T)], np.random.default_rng([seed, tree]), 0, limit, nodes)
+        return pd.DataFrame(nodes, columns=["f", "t", "l", "r", "leaf"]).assign(tree=tree, node=range(len(nodes)))
+
+    grown = sample.groupBy("tree").applyInPandas(grow, "tree int, node int, f int, t double, l int, r int, leaf double")
+    nodes = grown.toPandas().sort_values(["tree", "node"])
+    base = np.arange(len(nodes)) - nodes["node"].to_numpy()
+    out = {k: nodes[k].to_numpy() for k in ("f", "t", "leaf")}
+    for side in ("l", "r"):
+        child = nodes[side].to_numpy()
+        out[side] = np.where(child >= 0, child + base, -1)
+    return out | {"roots": np.flatnonzero(nodes["node"].to_numpy() == 0), "c": _c_factor(psi), "depth": limit}
 
 
 def _path_lengths(forest: dict, x: np.ndarray) -> np.ndarray:
@@ -124,37 +126,31 @@ def _path_lengths(forest: dict, x: np.ndarray) -> np.ndarray:
             nxt = np.where(go_left, forest["l"][node], forest["r"][node])
             node = np.where(inner, nxt, node)
         total += forest["leaf"][node]
-    return total / len(forest["roots"])
+    return total / max(len(forest["roots"]), 1)
 
 
 def isolation_score(df: DataFrame, features: list[str], positive: str = "confirmed_label",
                     n_trees: int = 200, max_samples: int = 256, seed: int = SEED) -> DataFrame:
     """Adds isolation_raw (minus the anomaly score) and isolation_score (0-100 over the table).
 
-    Each tree is grown on min(256, positives) positive rows chosen by a seeded hash per
-    tree, so the sample that reaches the driver is at most n_trees x 256 rows whatever
-    the table size; the forest is broadcast to score every row in Arrow batches.
+    Each tree is grown on min(256, positives) positive rows, those with the smallest seeded hashes for that
+    tree. Every positive takes part in the draw of every tree; a cut at about eight times the wanted rows
+    is made before rows are repeated per tree, so that each tree's ranking stays small.
     """
     scored, _ = z_array(df, features)
     pos = scored.filter(F.col(positive) == 1).select("src_file", "line_no", "z")
     n_pos = pos.count()
     psi = max(1, min(max_samples, n_pos))
-    # Thin the positives to a pool of about 2 x n_trees x psi rows before replicating
-    # them per tree, then keep about 8 x psi candidates per tree by hash: the replicated
-    # rows and every per-tree window stay bounded whatever the number of positives.
-    pool_frac = min(1.0, 2.0 * n_trees * psi / max(n_pos, 1))
-    pool_n = n_pos * pool_frac
-    tree_frac = min(1.0, 8.0 * psi / max(pool_n, 1.0))
-    unit = (F.col("_u").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(float(2 ** 63)))
-    pool = pos.withColumn("_u", F.xxhash64(F.lit(seed + 1), "src_file", "line_no")).filter(unit < pool_frac)
-    trees = F.explode(F.sequence(F.lit(0), F.lit(n_trees - 1)))
-    per_tree = pool.select("src_file", "line_no", "z", trees.alias("tree")) \
-        .withColumn("_u", F.xxhash64(F.lit(seed), F.col("tree"), "src_file", "line_no"))
-    cand = per_tree.filter(unit < tree_frac) if tree_frac < 1.0 else per_tree
-    from pyspark.sql import Window
+    trees = F.sequence(F.lit(0), F.lit(n_trees - 1))
+
+    def draw(tree):
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), tree, "src_file", "line_no"), 1) / F.lit(float(2 ** 63))
+
+    share = 8.0 * psi / max(n_pos, 1)
+    chosen = trees if share >= 1 else F.filter(trees, lambda tree: draw(tree) < share)
+    drawn = pos.select("src_file", "line_no", "z", F.explode(chosen).alias("tree")).withColumn("_u", draw(F.col("tree")))
     w = Window.partitionBy("tree").orderBy("_u", "src_file", "line_no")
-    sample = cand.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi) \
-        .select("tree", "z").toPandas()
+    sample = drawn.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= psi).select("tree", "z")
     forest = fit_isolation_forest(sample, n_trees, psi, seed)
     bc = df.sparkSession.sparkContext.broadcast(forest)
 
@@ -216,12 +212,7 @@ def assign_segments(rows: DataFrame, model, zcol: str = "z") -> DataFrame:
     """Cluster of each row, renumbered 0.. by cluster size descending (ties by cluster id)."""
     pred = model.transform(rows.select("*", array_to_vector(F.col(zcol)).alias("_v"))).drop("_v")
     sizes = pred.groupBy("_cluster").count()
-    from pyspark.sql import Window
     order = Window.orderBy(F.col("count").desc(), F.col("_cluster"))
     # One row per cluster (k rows): the window and the broadcast are bounded by k.
     ranks = sizes.select("_cluster", (F.row_number().over(order) - 1).cast("int").alias("segment"))
     return pred.join(F.broadcast(ranks), "_cluster").drop("_cluster")
-
-
-def vector_column(df: DataFrame, col: str) -> DataFrame:
-    return df.withColumn(col, vector_to_array(F.col(col)))
