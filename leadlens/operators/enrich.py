@@ -215,7 +215,8 @@ def enrichment_summary(filled: DataFrame, snapshot: DataFrame) -> DataFrame:
                        F.col("line_no").alias("line_no"))).alias("f")) \
         .select("company_key", "f._rank", "f.src_file", "f.line_no", F.lit(True).alias("_first"))
     marked = keyed.join(firsts, ["company_key", "_rank", "src_file", "line_no"], "left")
-    complete = ~needs_enrichment()
+    # Completeness before anything was filled: a filled lead did need enrichment.
+    complete = ~needs_enrichment() & F.col("fields_filled").isNull()
     lead_stats = marked.agg(
         F.count_if(F.col("fields_filled").isNotNull()).alias("enriched_rows"),
         F.count_if(F.col("company_key").isNull() |

@@ -113,14 +113,14 @@ def decode_one_hot(features: DataFrame) -> DataFrame:
 def problem_fit_features(leads: DataFrame, preset: str = "v2") -> DataFrame:
     """Persona and firm features of unenriched leads (the v2 or eval rules).
 
-    eval differs in its seniority and function vocabularies, its size ranges, and its
-    dates, which are read without the day-first fallback.
+    eval differs in its seniority and function vocabularies and its size ranges. Both read
+    dates without the day-first fallback.
     """
     sen = R.seniority_label("job_title", preset)
     func = R.job_function("job_title", preset)
     itype = R.industry_type("industry", preset)
     size = R.company_size("company_size_numeric", "company_size_range", preset)
-    timing = contact_timing("first_contact_date", "last_contact_date", day_first_fallback=(preset != "eval"))
+    timing = contact_timing("first_contact_date", "last_contact_date", day_first_fallback=False)
     df = leads.select("*", sen.alias("seniority_label"), func.alias("job_function"),
                       itype.alias("industry_type"), size.alias("company_size"),
                       timing["days_since_last_contact"].alias("days_since_last_contact"))
