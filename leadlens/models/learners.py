@@ -21,13 +21,17 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadlens.models.prep import balanced_weights, boost_weight, class_counts, exact_medians, mean_std
+from leadlens.session import checkpoint_dir
+from leadlens.models.prep import KEY, balanced_weights, boost_weight, class_counts, exact_medians, mean_std
 
 SEED = 42
 # Training rows per partition of an iterative fit. Each boosting round and tree level is a
 # Spark job over every partition, so partitions are sized to the data: tiny sets train
 # in one task, large ones spread over ceil(rows / this) tasks.
 ROWS_PER_PARTITION = 100_000
+# Trees remember the node each row has reached instead of walking down from the root, and split
+# as many nodes in one pass as fit into this memory.
+TREES = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
 
 
 @dataclass(frozen=True)
@@ -108,11 +112,11 @@ def _estimator(lrn: Learner, n_weight: float):
                                   maxIter=p["maxIter"], standardization=False, tol=1e-8, **common)
     if lrn.algo == "forest":
         return RandomForestClassifier(numTrees=p["numTrees"], maxDepth=p["maxDepth"],
-                                      featureSubsetStrategy="sqrt", seed=SEED, **common)
+                                      featureSubsetStrategy="sqrt", seed=SEED, **TREES, **common)
     if lrn.algo == "gbt":
         return GBTClassifier(maxIter=p["maxIter"], stepSize=p["stepSize"], maxDepth=p["maxDepth"],
                              subsamplingRate=p.get("subsamplingRate", 1.0),
-                             featureSubsetStrategy=p.get("featureSubsetStrategy", "all"), seed=SEED, **common)
+                             featureSubsetStrategy=p.get("featureSubsetStrategy", "all"), seed=SEED, **TREES, **common)
     if lrn.algo == "bayes":
         return NaiveBayes(modelType="gaussian", **common)
     raise ValueError(lrn.algo)
@@ -141,8 +145,13 @@ def fit_scorer(train: DataFrame, features: list[str], label: str, lrn: Learner,
         n_weight = counts.get(0, 0) + bw * counts.get(1, 0)
     n_rows = sum(counts.values())
     parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
-    train_set = prepared.select("_features", "_label", *(["_weight"] if lrn.weights else [])).repartition(parts)
+    # Learners that sample do so by partition and place, so rows are placed and ordered by their key: the
+    # fit then does not depend on how the rows came in.
+    key = [c for c in KEY if c in prepared.columns]
+    placed = prepared.repartition(parts, *key).sortWithinPartitions(*key) if key else prepared.repartition(parts)
+    train_set = placed.select("_features", "_label", *(["_weight"] if lrn.weights else []))
     train_set = train_set.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(train.sparkSession)  # boosting cuts its lineage there every few rounds
     try:
         model = _estimator(lrn, n_weight).fit(train_set)
     finally:
@@ -162,7 +171,3 @@ def positive_probability(model: PipelineModel, df: DataFrame, out: str = "probab
 
 def classifier(model: PipelineModel):
     return model.stages[-1]
-
-
-def scaling_of(model: PipelineModel) -> str:
-    return model.stages[0].getStatement()

@@ -83,6 +83,36 @@ def exact_medians(df: DataFrame, cols: list[str]) -> dict[str, float]:
     return {c: (float(row[c]) if row[c] is not None else 0.0) for c in cols}
 
 
+def order_statistic(df: DataFrame, col: str, rank: int, most: int = 10_000) -> float:
+    """Value at 0-based `rank` of a column without nulls, exactly.
+
+    Counts by range find the range that holds the rank, which is narrowed until at most `most` values, or
+    one repeated value, are left. No task or driver ever holds the column.
+    """
+    while True:
+        low, high, n = df.agg(F.min(col), F.max(col), F.count(F.lit(1))).first()
+        if low == high:
+            return float(low)
+        if n <= most:
+            return float(sorted(r[0] for r in df.select(col).collect())[rank])
+        part = F.least(F.floor((F.col(col) - F.lit(low)) / F.lit(high - low) * 1000), F.lit(999))
+        for k, count in sorted(df.groupBy(part.alias("part")).count().collect()):
+            if rank < count:
+                df = df.filter(part == k)
+                break
+            rank -= count
+
+
+def quantile(df: DataFrame, col: str, q: float) -> float | None:
+    """Exact quantile, interpolated between its two neighbouring values; null for an empty table."""
+    place = (df.count() - 1) * q
+    if place < 0:
+        return None
+    low, share = int(place), place - int(place)
+    value = order_statistic(df, col, low)
+    return value if share == 0 else value + share * (order_statistic(df, col, low + 1) - value)
+
+
 def mean_std(df: DataFrame, exprs: dict[str, Column]) -> dict[str, tuple[float, float]]:
     """Mean and population deviation of each expression; a zero deviation becomes 1."""
     aggs = []

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from leadlens.functions.text import round_half_even
-from leadlens.models.prep import minmax_rescale, seeded_hash, z_array
+from leadlens.models.prep import minmax_rescale, quantile, z_array
+from leadlens.session import materialize
 
 SEED = 42
 
@@ -47,12 +48,10 @@ def centroid_similarity(df: DataFrame, features: list[str], positive: str = "con
 
 def proxy_negatives(sim: DataFrame, positive: str = "confirmed_label", q: float = 0.2) -> DataFrame:
     """Confirmed rows (label 1) plus unlabeled rows at or below the q-quantile of similarity (label 0)."""
-    s9 = sim.withColumn("_s9", F.rint(F.col("similarity") * 1e9) / 1e9)
-    theta = s9.filter(F.col(positive) == 0).agg(F.percentile("_s9", q).alias("_theta"))
-    joined = s9.crossJoin(F.broadcast(theta))
-    keep = (F.col(positive) == 1) | (F.col("_s9") <= F.col("_theta"))
-    return joined.filter(keep).withColumn("label", F.col(positive).cast("int")) \
-        .withColumn("similarity", F.col("_s9")).drop("_s9", "_theta")
+    s9 = materialize(sim.withColumn("_s9", F.rint(F.col("similarity") * 1e9) / 1e9))
+    theta = quantile(s9.filter(F.col(positive) == 0).select("_s9"), "_s9", q)
+    keep = (F.col(positive) == 1) | (F.col("_s9") <= F.lit(theta))
+    return s9.filter(keep).withColumn("label", F.col(positive).cast("int")).withColumn("similarity", F.col("_s9")).drop("_s9")
 
 
 # ---------------------------------------------------------------- isolation forest

@@ -178,12 +178,17 @@ def _usable(v: Column) -> Column:
 def fill_missing_fields(leads: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Leads with empty industry, headcount or region filled from their key's record.
 
-    Returns the lead columns plus `record_source` and `fields_filled` (null when nothing
-    was filled). Every lead is kept exactly once: the snapshot holds one row per key.
+    Returns the lead columns plus `record_source` (for leads that looked one up) and `fields_filled`
+    (null when nothing was filled). Every lead is kept exactly once: the snapshot holds one row per key.
     """
     rec = snapshot.filter(F.col("found")).select(
         "company_key", *[F.col(c).alias(f"rec_{c}") for c in ENRICH_FIELDS], F.col("source").alias("rec_source"))
-    joined = with_company_key(leads).join(rec, "company_key", "left")
+    # Only incomplete leads with a key look up a record. The others get keys that match nothing and spread
+    # over all partitions, where a common null key would gather in one.
+    lookup = F.when(F.col("company_key").isNotNull() & needs_enrichment(), F.col("company_key")) \
+        .otherwise(F.concat(F.lit("#"), F.xxhash64("src_file", "line_no")))
+    joined = with_company_key(leads).withColumn("lookup_key", lookup) \
+        .join(rec.withColumnRenamed("company_key", "lookup_key"), "lookup_key", "left")
     filled = {c: F.col(c).isNull() & _usable(F.col(f"rec_{c}")) for c in ENRICH_FIELDS}
     out = joined.select(
         *[F.when(filled[c], F.col(f"rec_{c}")).otherwise(F.col(c)).alias(c) if c in ENRICH_FIELDS

@@ -7,11 +7,14 @@ thread pool, so their Spark jobs share the cluster instead of running one after
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.functions import rules as R
@@ -23,6 +26,8 @@ from leadlens.models import unsupervised as U
 from leadlens.operators import features as FT
 from leadlens.operators import metrics as M
 from leadlens.plans.pipeline import feature_table, flat_leads, unenriched_features
+from leadlens.session import materialize, shared_folder
+from leadlens.sources.sinks import write_ranked_scores, write_stage_table
 from leadlens.sources.tables import read_table
 
 KEY = ["src_file", "line_no"]
@@ -70,13 +75,17 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- supervised scorers
-def _lead_data(spark: SparkSession, root: str, feature_set: str) -> tuple[DataFrame, list[str], str]:
-    """(rows with key, identity, features, label and part; feature names; label column)."""
+def _lead_data(spark: SparkSession, root: str, feature_set: str,
+               with_competitor: bool = False) -> tuple[DataFrame, list[str], str]:
+    """(rows with key, identity, features, label and part; feature names; label column).
+
+    `with_competitor` adds the optional competitor flag to the feature table and its features.
+    """
     if feature_set in ("v2", "eval"):
         feats = unenriched_features(spark, root, feature_set)
     else:
-        feats = feature_table(spark, root, with_competitor=(feature_set == "v1"))
-    names = FT.feature_names(feats, feature_set, with_competitor=(feature_set == "v1"))
+        feats = feature_table(spark, root, with_competitor=with_competitor)
+    names = FT.feature_names(feats, feature_set, with_competitor=with_competitor)
     label = FT.LABELS[feature_set]
     extra = [c for c in IDENTITY + ["sale_stage_raw", "company_size_range", "seniority_label", "job_function",
                                     "industry_type"] if c in feats.columns and c not in names]
@@ -129,18 +138,6 @@ def _metrics_row(scored: DataFrame, one_class_auc: float = 0.0, one_class_ap_pre
             "brier": br["brier"]}
 
 
-def _holdout_metrics(scored: DataFrame, group: str) -> DataFrame:
-    """roc_auc, average_precision, f1 and brier per model on the test part."""
-    test = scored.filter(F.col("part") == "test").select(group, F.col("probability").alias("p"),
-                                                         F.col("label").alias("y"))
-    auc = M.roc_auc(test, [group])
-    ap = M.average_precision(test, [group])
-    f1 = M.confusion_f1(test, [group])
-    br = M.brier_score(test, [group])
-    return auc.join(ap, group).join(f1.select(group, "f1"), group).join(br.select(group, "brier"), group) \
-        .select(group, "roc_auc", "average_precision", "f1", "brier", "positives", "negatives")
-
-
 def _fit_all(data: DataFrame, names: list[str], preset: str, one_class_auc: float = 0.0,
              one_class_ap_prevalence: bool = False):
     """Fit every learner of a preset on the train part and measure it on the test part.
@@ -153,7 +150,11 @@ def _fit_all(data: DataFrame, names: list[str], preset: str, one_class_auc: floa
         model, scored = _fit_and_score(data, names, lrn)
         test = scored.filter(F.col("part") == "test").select(F.col("probability").alias("p"),
                                                              F.col("label").alias("y"))
-        return model, _metrics_row(_persist(test), one_class_auc, one_class_ap_prevalence)
+        test = _persist(test)
+        try:
+            return model, _metrics_row(test, one_class_auc, one_class_ap_prevalence)
+        finally:
+            test.unpersist()
 
     fitted = _pool(run, learners)
     spark = data.sparkSession
@@ -175,7 +176,9 @@ def _cv_scores(data: DataFrame, names: list[str], preset: str, folds: int = 5,
                one_class: float = 0.0) -> DataFrame:
     """Per model and fold: ROC-AUC of a model fitted on the other folds."""
     folded = _persist(PR.stratified_folds(data.drop("part"), "label", k=folds))
-    tasks = [(lrn, k) for lrn in L.PRESETS[preset] for k in range(folds)]
+    # Boosting takes by far the longest: it starts first, so that no core waits for it at the end.
+    longest_first = sorted(L.PRESETS[preset], key=lambda lrn: -lrn.params.get("maxIter", 0) * (lrn.algo == "gbt"))
+    tasks = [(lrn, k) for lrn in longest_first for k in range(folds)]
 
     def run(task):
         lrn, k = task
@@ -185,6 +188,7 @@ def _cv_scores(data: DataFrame, names: list[str], preset: str, folds: int = 5,
         return lrn.name, k, M.roc_auc(held, [], one_class=one_class).first()["roc_auc"]
 
     rows = _pool(run, tasks)
+    folded.unpersist()
     return data.sparkSession.createDataFrame(rows, "model string, fold int, roc_auc double")
 
 
@@ -202,50 +206,98 @@ def cross_validate(spark: SparkSession, root: str) -> DataFrame:
     return _cv_table(_cv_scores(data, names, "lead"))
 
 
+# Version: preset and feature set, and the hold-out metric that picks the best model.
+PICKED_BY = {"lead": "roc_auc", "v1": "average_precision", "v2": "average_precision"}
+
+
+def _leaderboard(data: DataFrame, names: list[str], version: str):
+    """Fitted models of a version, their metrics as a table, and the name of the best."""
+    with ThreadPoolExecutor(max_workers=2) as both:
+        folds = both.submit(_cv_scores, data, names, version)
+        models, hold = _fit_all(data, names, version)
+        cv = folds.result().groupBy("model").agg(F.avg("roc_auc").alias("cv_auc_mean"), F.stddev_pop("roc_auc").alias("cv_auc_std"))
+    best = _pick_best(hold, version, PICKED_BY[version])
+    table = hold.join(cv, "model", "left").select("model", "roc_auc", "average_precision", "f1", "brier", "cv_auc_mean", "cv_auc_std",
+                                                  (F.col("model") == best).alias("is_best"))
+    return models, table, best
+
+
 def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """Hold-out and cross-validated metrics of the six lead models."""
     data, names, _ = _lead_data(spark, root, "lead")
-    _, hold = _fit_all(data, names, "lead")
-    cv = _cv_scores(data, names, "lead").groupBy("model").agg(F.avg("roc_auc").alias("cv_auc_mean"),
-                                                              F.stddev_pop("roc_auc").alias("cv_auc_std"))
-    table = _persist(hold.join(cv, "model", "left"))
-    best = _pick_best(table, "lead", "roc_auc")
-    return table.select("model", "roc_auc", "average_precision", "f1", "brier", "cv_auc_mean", "cv_auc_std",
-                        (F.col("model") == best).alias("is_best"))
+    _, table, _ = _leaderboard(data, names, "lead")
+    data.unpersist()
+    return table
 
 
-def _scored_best(spark, root, feature_set, preset, by):
-    data, names, _ = _lead_data(spark, root, feature_set)
-    models, metrics = _fit_all(data, names, preset)
-    best = _pick_best(metrics, preset, by)
-    return data, names, models, best
+def icp_leaderboard(spark: SparkSession, root: str) -> DataFrame:
+    """The same for the candidates of both ICP scorers, firmographic (v1) and problem-fit (v2)."""
+    parts = []
+    for version in ("v1", "v2"):
+        data, names, _ = _lead_data(spark, root, version)
+        parts.append(_leaderboard(data, names, version)[1].select(F.lit(version).alias("version"), "*").drop("brier"))
+        data.unpersist()
+    return parts[0].unionByName(parts[1])
 
 
-def train_lead_scorer(spark: SparkSession, root: str) -> DataFrame:
-    """Six lead models; the best by hold-out ROC-AUC scores and tiers every lead."""
-    data, _, models, best = _scored_best(spark, root, "lead", "lead", "roc_auc")
-    scored = L.positive_probability(models[best], data)
-    score = F.least(F.greatest(round_half_even(F.col("probability") * 100.0, 1), F.lit(0.0)), F.lit(100.0))
-    return scored.select(*KEY, *IDENTITY[:5], "outcome_class", "sale_stage_raw", score.alias("lead_score")) \
+def _scored_best(spark, root, version):
+    data, names, _ = _lead_data(spark, root, version)
+    models, metrics = _fit_all(data, names, version)
+    return SCORES[version](L.positive_probability(models[_pick_best(metrics, version, PICKED_BY[version])], data))
+
+
+def _percent() -> Column:
+    return F.least(F.greatest(round_half_even(F.col("probability") * 100.0, 1), F.lit(0.0)), F.lit(100.0))
+
+
+def _lead_scores(scored: DataFrame) -> DataFrame:
+    return scored.select(*KEY, *IDENTITY[:5], "outcome_class", "sale_stage_raw", _percent().alias("lead_score")) \
         .withColumn("score_tier", R.lead_tier("lead_score"))
 
 
 def _icp(scored: DataFrame, score_col: str, tier_col: str) -> DataFrame:
-    score = F.least(F.greatest(round_half_even(F.col("probability") * 100.0, 1), F.lit(0.0)), F.lit(100.0))
-    return scored.withColumn(score_col, score).withColumn(tier_col, R.icp_tier(score_col))
+    return scored.withColumn(score_col, _percent()).withColumn(tier_col, R.icp_tier(score_col))
+
+
+def _firmographic_scores(scored: DataFrame) -> DataFrame:
+    return _icp(scored, "icp_score", "icp_tier").select(*KEY, *IDENTITY, "icp_score", "icp_tier")
+
+
+def _problem_fit_scores(scored: DataFrame) -> DataFrame:
+    return _icp(scored, "icp_v2_score", "icp_v2_tier").select(
+        *KEY, "company", "job_title", "industry", "company_size_range", "outcome_class", "job_function", "seniority_label",
+        "industry_type", "icp_v2_score", "icp_v2_tier")
+
+
+SCORES = {"lead": _lead_scores, "v1": _firmographic_scores, "v2": _problem_fit_scores}
+SCORE_COLUMN = {"lead": "lead_score", "v1": "icp_score", "v2": "icp_v2_score"}
+
+
+def train_lead_scorer(spark: SparkSession, root: str) -> DataFrame:
+    """Six lead models; the best by hold-out ROC-AUC scores and tiers every lead."""
+    return _scored_best(spark, root, "lead")
 
 
 def firmographic_icp_scores(spark: SparkSession, root: str) -> DataFrame:
     """Three v1 models; the best by hold-out average precision gives every lead an ICP score."""
-    data, _, models, best = _scored_best(spark, root, "v1", "v1", "average_precision")
-    scored = _icp(L.positive_probability(models[best], data), "icp_score", "icp_tier")
-    return scored.select(*KEY, *IDENTITY, "icp_score", "icp_tier")
+    return _scored_best(spark, root, "v1")
 
 
 def problem_fit_icp_scores(spark: SparkSession, root: str) -> DataFrame:
-    data, _, models, best = _scored_best(spark, root, "v2", "v2", "average_precision")
-    scored = _icp(L.positive_probability(models[best], data), "icp_v2_score", "icp_v2_tier")
-    return scored.select(*KEY, "company", "job_title", "industry", "company_size_range", "outcome_class",
-                         "job_function", "seniority_label", "industry_type", "icp_v2_score", "icp_v2_tier")
+    """Three v2 models on persona and firm features; the best by hold-out average precision scores every lead."""
+    return _scored_best(spark, root, "v2")
+
+
+def run_scorer(spark: SparkSession, root: str, out_dir: str, version: str = "lead") -> dict[str, str]:
+    """Train a version's models; save them all, their leaderboard and the best one's scores, best leads first."""
+    data, names, _ = _lead_data(spark, root, version)
+    models, table, best = _leaderboard(data, names, version)
+    for name, model in models.items():
+        model.write().overwrite().save(f"{out_dir}/models/{name}")
+    out = {"best_model": f"{out_dir}/models/{best}", "leaderboard": write_stage_table(table, f"{out_dir}/leaderboard"),
+           "scores": write_ranked_scores(SCORES[version](L.positive_probability(models[best], data)), f"{out_dir}/scores", SCORE_COLUMN[version])}
+    data.unpersist()
+    return out
 
 
 def model_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
@@ -258,6 +310,20 @@ def model_evaluation_report(spark: SparkSession, root: str) -> DataFrame:
         "model", "roc_auc", F.col("average_precision").alias("pr_auc"), "f1", "cv_auc_mean", "cv_auc_std")
 
 
+def evaluation_curves(spark: SparkSession, root: str) -> DataFrame:
+    """ROC and precision-recall points of the eval presets on hold-out leads, one row per distinct probability."""
+    data, names, _ = _lead_data(spark, root, "eval")
+
+    def scored(lrn):
+        test = _fit_and_score(data, names, lrn)[1].filter(F.col("part") == "test")
+        return test.select(F.lit(lrn.name).alias("model"), F.col("probability").alias("p"), F.col("label").alias("y"))
+
+    points = M.score_points(materialize(reduce(DataFrame.unionByName, _pool(scored, L.PRESETS["eval"]))), ["model"])
+    tp, fp = F.col("tp"), F.col("fp")
+    return points.select("model", F.col("s").alias("threshold"), tp.cast("bigint"), fp.cast("bigint"), F.try_divide(tp, F.col("P")).alias("tpr"),
+                         F.try_divide(fp, F.col("N")).alias("fpr"), (tp / (tp + fp)).alias("precision"), (F.col("P") / (F.col("P") + F.col("N"))).alias("prevalence"))
+
+
 LEARNING_FRACTIONS = [0.2, 0.36, 0.52, 0.68, 0.84, 1.0]
 
 
@@ -432,8 +498,8 @@ SEGMENT_TRAITS = ["seniority_score", "company_size", "ind_tech", "ind_finance",
 
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     """k-means of paying leads for k = 2 and 3, scaled with all-lead statistics."""
-    feats = feature_table(spark, root, with_competitor=True)
-    names = FT.feature_names(feats, "v1", with_competitor=True)
+    feats = feature_table(spark, root)
+    names = FT.feature_names(feats, "v1")
     medians = PR.exact_medians(feats, names)
     _, stats = PR.z_array(feats, names, medians=medians)
     paying = feats.filter(F.col("converted") == 1)
@@ -501,11 +567,26 @@ def reason_codes(spark: SparkSession, root: str) -> DataFrame:
     return reason_codes_of(read_table(spark, root, "prospects"))
 
 
-def score_prospects(spark: SparkSession, root: str) -> DataFrame:
-    """Prospects scored by the best firmographic model, with tiers and reason codes."""
-    data, names, models, best = _scored_best(spark, root, "v1", "v1", "average_precision")
+def train_prospect_model(spark: SparkSession, root: str, path: str) -> str:
+    """Save the best firmographic model under `path`."""
+    data, names, _ = _lead_data(spark, root, "v1")
+    models, metrics = _fit_all(data, names, "v1")
+    data.unpersist()
+    models[_pick_best(metrics, "v1", PICKED_BY["v1"])].write().overwrite().save(path)
+    return path
+
+
+def score_prospects(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Prospects scored by a saved firmographic model, with tiers and reason codes.
+
+    Without a `model_path`, a model is trained on the leads first and saved in the shared folder.
+    """
+    path = model_path or train_prospect_model(spark, root, f"{shared_folder(spark)}/prospect-model-{uuid.uuid4().hex}")
     prospects = read_table(spark, root, "prospects")
-    feats = prospect_features(prospects)
-    scored = _icp(L.positive_probability(models[best], feats.select("prospect_id", *names)), "icp_score",
-                  "icp_tier")
+    scored = _icp(L.positive_probability(PipelineModel.load(path), prospect_features(prospects)), "icp_score", "icp_tier")
     return scored.select("prospect_id", "icp_score", "icp_tier").join(reason_codes_of(prospects), "prospect_id")
+
+
+def run_prospect_scores(spark: SparkSession, root: str, model_path: str, out_dir: str) -> str:
+    """Write the prospects' scores by a saved model, best first."""
+    return write_ranked_scores(score_prospects(spark, root, model_path), f"{out_dir}/prospect_scores", "icp_score", ("prospect_id",))

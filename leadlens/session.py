@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -23,33 +22,28 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names in spark.checkpoint.dir, if any."""
-    configured = spark.sparkContext.getCheckpointDir()
-    if configured:
-        return configured
-    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
-    if conf_dir:
-        spark.sparkContext.setCheckpointDir(conf_dir)
-        return spark.sparkContext.getCheckpointDir()
-    return None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder the cluster names in spark.checkpoint.dir.
 
+    Where none is named, one in the warehouse is set, which a cluster keeps on shared storage too.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        own = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints"
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", own))
+    return context.getCheckpointDir()
 
-def shared_folder(spark: SparkSession) -> str:
-    """Folder for intermediate files that the driver and all executors can reach.
 
-    The checkpoint folder, or else the warehouse, which a cluster keeps on shared storage too.
-    """
-    return (checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")).rstrip("/")
+def shared_folder(spark: SparkSession) -> str:
+    """Folder for intermediate files that the driver and all executors can reach."""
+    return checkpoint_dir(spark).rstrip("/")
 
 
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage of a table that many later steps reuse.
 
-    With a shared checkpoint folder the table is checkpointed there, so a lost
-    executor does not force recomputation from the raw exports. Without one it is
-    persisted to memory and disk, which still survives executor loss by lineage.
+    The table is checkpointed in the shared folder, so a lost executor does not force recomputation from the
+    raw tables.
     """
-    if checkpoint_dir(df.sparkSession):
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

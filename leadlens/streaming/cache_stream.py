@@ -12,12 +12,13 @@ versioned table together give exactly-once results.
 from __future__ import annotations
 
 import os
-import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadlens.operators import enrich as E
+from leadlens.session import shared_folder
 from leadlens.sources.tables import read_table
 
 LATEST_COLUMNS = ["company_key", "provider", "priority", "fetched_at", "http_status", "payload"]
@@ -95,18 +96,9 @@ def run_cache_stream(spark: SparkSession, responses_path: str, cache: DataFrame,
     return cache_snapshot(spark, state_root, cache)
 
 
-def _state_root(spark: SparkSession) -> str:
-    """A fresh state folder under the cluster's shared checkpoint folder (or a local one when unset)."""
-    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if shared:
-        import uuid
-        return f"{shared.rstrip('/')}/cache-stream-{uuid.uuid4().hex}"
-    return tempfile.mkdtemp(prefix="cache-stream-")
-
-
 def enrichment_cache_stream(spark: SparkSession, root: str) -> DataFrame:
     """The cache after streaming every landed provider response over the prior snapshot."""
     responses = os.path.join(root, "provider_responses.parquet")
-    state = _state_root(spark)
+    state = f"{shared_folder(spark)}/cache-stream-{uuid.uuid4().hex}"
     out = run_cache_stream(spark, responses, read_table(spark, root, "lookup_cache"), state)
     return out.select(*E.CACHE_COLUMNS)

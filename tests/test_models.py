@@ -1,7 +1,10 @@
 """Model preparation and PU scores on the smallest landed dataset."""
 
+import random
+
 from pyspark.sql import functions as F
 
+from leadlens.models import learners as L
 from leadlens.models import prep as PR
 from leadlens.models import unsupervised as U
 from leadlens.plans import model_jobs
@@ -63,3 +66,43 @@ def test_reason_codes_order(spark):
                       "competitor_customer"]
     assert got[2] == ["sen_unknown", "ind_low"]
     assert got[3] == ["sen_ic", "ind_low", "size_small", "region_given"]
+
+
+def test_fit_does_not_depend_on_partitioning(spark):
+    rng = random.Random(1)
+    rows = [("f", i, rng.random(), rng.random()) for i in range(600)]
+    table = spark.createDataFrame([(*r, int(r[2] + rng.random() > 1)) for r in rows], "src_file string, line_no long, a double, b double, label int")
+    learner = L.Learner("forest", "forest", {"numTrees": 8, "maxDepth": 4}, "balanced")
+    found = []
+    for parts in (1, 7):
+        model = L.fit_scorer(table.repartition(parts, "b"), ["a", "b"], "label", learner)
+        found.append([r.probability for r in L.positive_probability(model, table).orderBy("line_no").collect()])
+    assert max(abs(a - b) for a, b in zip(*found)) < 1e-9
+
+
+def test_saved_model_scores_prospects_alike(spark, small, tmp_path):
+    data, names, _ = model_jobs._lead_data(spark, small, "v1")
+    assert "competitor_customer" not in names
+    model = L.fit_scorer(data, names, "label", L.learner("v1", "logistic"))
+    model.write().overwrite().save(str(tmp_path / "model"))
+    loaded = {r.prospect_id: r.icp_score for r in model_jobs.score_prospects(spark, small, str(tmp_path / "model")).collect()}
+    direct = L.positive_probability(model, model_jobs.prospect_features(spark.read.parquet(f"{small}/prospects.parquet")))
+    assert all(abs(loaded[r.prospect_id] - 100 * r.probability) <= 0.0501 for r in direct.collect())
+
+
+def test_quantile_is_exact(spark):
+    rng = random.Random(2)
+    values = [rng.random() ** 9 for _ in range(3000)] + [0.5] * 500
+    table = spark.createDataFrame([(v,) for v in values], "v double")
+    ordered = sorted(values)
+    for rank in (0, 17, 2999, 3499):
+        assert PR.order_statistic(table, "v", rank, most=10) == ordered[rank]
+    assert PR.quantile(spark.createDataFrame([(1.0,), (2.0,), (4.0,)], "v double"), "v", 0.75) == 3.0
+
+
+def test_every_positive_can_enter_every_tree(spark):
+    rows = [("f", i, float(i % 50), 1) for i in range(3000)]
+    table = spark.createDataFrame(rows, "src_file string, line_no long, x double, confirmed_label int")
+    scored = U.isolation_score(table, ["x"], n_trees=5, max_samples=4)
+    low, high = scored.agg(F.min("isolation_score"), F.max("isolation_score")).first()
+    assert scored.count() == 3000 and low == 0 and high == 100
