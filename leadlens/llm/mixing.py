@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from leadlens.sources.tables import read_table
 
 #: Rows whose running total one task forms; more rows make more buckets, not larger ones.
-BUCKET_ROWS = 50_000
+BUCKET_ROWS = 10_000
 
 
 def word_count(text: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadlens.sources.tables import read_table
 
 #: Rows numbered together; more rows make more buckets, not larger ones.
-SLOT_BUCKET_ROWS = 50_000
+SLOT_BUCKET_ROWS = 10_000
 #: Hops taken before the rare keys that need more are told apart; about ln(shards) are usual.
 USUAL_HOPS = 32
 
