@@ -44,7 +44,7 @@ class ToxicExamples:
         counts: Counter[int] = Counter()
         for word, n in Counter(words_of(text)).items():
             if word not in self.known:
-                if len(self.known) > 500_000:  # only saves work; words are looked up again
+                if len(self.known) > 200_000:  # only saves work; words are looked up again
                     self.known.clear()
                 self.known[word] = tuple(self.number[t] for t in terms_of(word) if t in self.number)
             for term in self.known[word]:
