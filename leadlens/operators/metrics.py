@@ -9,7 +9,7 @@ window. No window ever holds a whole group, and nothing is collected to the driv
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.rules import ICP_TIERS, icp_tier, lead_tier
@@ -190,8 +190,8 @@ def score_box_stats(icp_scores: DataFrame) -> DataFrame:
                  F.col("qs")[2].alias("q3"))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    # The quartile table has one row per (run, class); the join back is a broadcast.
-    joined = rows.join(F.broadcast(q), keys, "inner")
+    # The quartile table has one row per (run, class).
+    joined = rows.join(q, keys, "inner")
     s = F.col("icp_score")
     # Below the low whisker means below q1 - 1.5 iqr, and likewise at the top.
     w = joined.groupBy(*keys).agg(
@@ -211,7 +211,3 @@ def outreach_candidates(icp_scores: DataFrame, k: int = 20) -> DataFrame:
                                              F.col("industry").asc_nulls_last())
     return rows.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k).select(
         "run_id", F.col("rank").cast("int"), "company", "job_title", "industry", "outcome_class", "icp_score")
-
-
-def tier_col(score: Column | str, kind: str = "icp") -> Column:
-    return icp_tier(score) if kind == "icp" else lead_tier(score)

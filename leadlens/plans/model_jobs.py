@@ -13,7 +13,6 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,16 +60,18 @@ def standardize_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def class_weights(spark: SparkSession, root: str) -> DataFrame:
-    return PR.class_weights(feature_table(spark, root), "converted")
+    return PR.class_weights(flat_leads(spark, root), "converted")
 
 
 def stratified_split(spark: SparkSession, root: str) -> DataFrame:
-    feats = feature_table(spark, root).select(*KEY, F.col("converted").alias("label"))
+    # Key and label are the flat leads' own: no enrichment is needed.
+    feats = flat_leads(spark, root).select(*KEY, F.col("converted").alias("label"))
     return PR.stratified_split(feats, "label").select(*KEY, "label", "part")
 
 
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
-    feats = feature_table(spark, root).select(*KEY, F.col("converted").alias("label"))
+    # Key and label are the flat leads' own: no enrichment is needed.
+    feats = flat_leads(spark, root).select(*KEY, F.col("converted").alias("label"))
     return PR.stratified_folds(feats, "label").select(*KEY, "label", "fold")
 
 
