@@ -176,23 +176,26 @@ def score_histogram(icp_scores: DataFrame, bins: int = 20, low: float = 0.0, hig
 
 
 def score_box_stats(icp_scores: DataFrame) -> DataFrame:
-    """Quartiles, whiskers and outlier count per run and outcome class.
+    """Quartiles, whiskers and outlier count per run and outcome class."""
+    return box_stats(scored_rows(icp_scores), ["run_id", "outcome_class"], "icp_score")
+
+
+def box_stats(rows: DataFrame, keys: list[str], score: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count per group.
 
     `percentile` is exact and keeps one counter per distinct value; scores carry one
     decimal, so its memory per group is bounded by 1,001 entries.
     """
-    rows = scored_rows(icp_scores)
-    keys = ["run_id", "outcome_class"]
     q = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        F.percentile("icp_score", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"))
+        F.percentile(score, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("qs"))
     q = q.select(*keys, "n", F.col("qs")[0].alias("q1"), F.col("qs")[1].alias("median"),
                  F.col("qs")[2].alias("q3"))
     lo = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
     hi = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    # The quartile table has one row per (run, class).
+    # The quartile table has one row per group.
     joined = rows.join(q, keys, "inner")
-    s = F.col("icp_score")
+    s = F.col(score)
     # Below the low whisker means below q1 - 1.5 iqr, and likewise at the top.
     w = joined.groupBy(*keys).agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
@@ -203,6 +206,14 @@ def score_box_stats(icp_scores: DataFrame) -> DataFrame:
                     F.col("n_outliers").cast("bigint"))
 
 
+def score_shares(rows: DataFrame, keys: list[str], score: str, bins: int = 24) -> DataFrame:
+    """Share of each group's scores (0-100) in equally wide bins, with quartiles and whiskers, without counts."""
+    place = F.least(F.floor(F.col(score) * bins / 100), F.lit(bins - 1))
+    shares = rows.groupBy(*keys).agg(F.array(*[F.count_if(place == i) / F.count(F.lit(1)) for i in range(bins)]).alias("shares"))
+    return shares.join(box_stats(rows, keys, score), keys).select(
+        *keys, "shares", "q1", "median", "q3", "whisker_low", "whisker_high")
+
+
 def outreach_candidates(icp_scores: DataFrame, k: int = 20) -> DataFrame:
     """Top-k unlabeled rows per run by score; a per-group limit Spark applies map-side."""
     rows = scored_rows(icp_scores).filter(~F.col("outcome_class").isin("paying", "canceled"))

@@ -13,6 +13,7 @@ from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
+from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,13 +291,15 @@ def problem_fit_icp_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_scorer(spark: SparkSession, root: str, out_dir: str, version: str = "lead") -> dict[str, str]:
-    """Train a version's models; save them all, their leaderboard and the best one's scores, best leads first."""
+    """Train a version's models; save them all, their leaderboard, and of the best one the scores, best leads
+    first, and the 15 features that move them most."""
     data, names, _ = _lead_data(spark, root, version)
     models, table, best = _leaderboard(data, names, version)
     for name, model in models.items():
         model.write().overwrite().save(f"{out_dir}/models/{name}")
     out = {"best_model": f"{out_dir}/models/{best}", "leaderboard": write_stage_table(table, f"{out_dir}/leaderboard"),
-           "scores": write_ranked_scores(SCORES[version](L.positive_probability(models[best], data)), f"{out_dir}/scores", SCORE_COLUMN[version])}
+           "scores": write_ranked_scores(SCORES[version](L.positive_probability(models[best], data)), f"{out_dir}/scores", SCORE_COLUMN[version]),
+           "top_features": write_stage_table(_strongest(_explained(data, names, models[best], best)), f"{out_dir}/top_features")}
     data.unpersist()
     return out
 
@@ -408,10 +411,38 @@ def tree_shap(spark: SparkSession, root: str) -> DataFrame:
     return EX.tree_shap(test, KEY, inputs, names, L.classifier(model))
 
 
+def _explained(data: DataFrame, names: list[str], model: PipelineModel, name: str) -> DataFrame:
+    """What each feature adds to a fitted model's output, per test lead."""
+    fitted, inputs = L.classifier(model), [f"_x_{i}" for i in range(len(names))]
+    prepared = model.stages[0].transform(L.positive_probability(model, data))
+    test, key = prepared.filter(F.col("part") == "test"), [*KEY, "probability"]
+    if isinstance(fitted, (RandomForestClassificationModel, GBTClassificationModel)):
+        values = EX.tree_shap(test, key, inputs, names, fitted)
+    else:
+        values = EX.additive_terms(test, prepared.filter(F.col("part") == "train"), key, inputs, names, fitted)
+    scale = "probability" if isinstance(fitted, RandomForestClassificationModel) else "log_odds"
+    return values.select(*KEY, "feature", F.lit(name).alias("model"), F.lit(scale).alias("scale"), "value", "base_value", "probability")
+
+
+def explain_best_model(spark: SparkSession, root: str) -> DataFrame:
+    """How much each feature moved each test lead's score under the best of the six lead models.
+
+    Values add up, with the base value, to the probability of a forest and to the log-odds of any other model.
+    """
+    data, names, _ = _lead_data(spark, root, "lead")
+    models, metrics = _fit_all(data, names, "lead")
+    best = _pick_best(metrics, "lead", PICKED_BY["lead"])
+    return _explained(data, names, models[best], best)
+
+
 def shap_importance(spark: SparkSession, root: str, top: int = 15) -> DataFrame:
     """Features ranked by mean absolute Shapley value over the test leads (the top `top`)."""
+    return _strongest(tree_shap(spark, root), top)
+
+
+def _strongest(values: DataFrame, top: int = 15) -> DataFrame:
     from pyspark.sql import Window
-    per_feature = tree_shap(spark, root).groupBy("feature").agg(F.avg(F.abs("value")).alias("mean_abs"))
+    per_feature = values.groupBy("feature").agg(F.avg(F.abs("value")).alias("mean_abs"))
     # One row per feature (a few dozen) after the aggregate: a single-partition window is bounded here.
     w = Window.orderBy(F.col("mean_abs").desc(), F.col("feature"))
     ranked = per_feature.select(F.row_number().over(w).cast("int").alias("rank"), "feature", "mean_abs")
@@ -481,6 +512,21 @@ def pu_ensemble_icp_scores(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("icp_v3_score", score).withColumn("icp_v3_tier", R.icp_tier("icp_v3_score"))
 
 
+def public_score_report(spark: SparkSession, root: str) -> DataFrame:
+    """Score distribution of confirmed customers and of all other leads, as shares fit to publish."""
+    sim, names, model = _pu_forest(spark, root)
+    pu = PR.minmax_rescale(L.positive_probability(model, sim, "pu_raw"), "pu_raw", "pu_score")
+    score = 0.4 * F.col("similarity") + 0.4 * F.col("pu_score") + 0.2 * F.col("isolation_score")
+    group = F.when(F.col("confirmed_label") == 1, "ICP Confirmed").otherwise("Unlabeled / In-Progress")
+    rows = U.isolation_score(pu, names).select(group.alias("group"), round_half_even(score, 1).alias("score"))
+    return M.score_shares(materialize(rows), ["group"], "score")
+
+
+def run_public_scores(spark: SparkSession, root: str, out_dir: str) -> str:
+    """Write the publishable score distribution."""
+    return write_stage_table(public_score_report(spark, root), f"{out_dir}/public_scores")
+
+
 def pca_projection(spark: SparkSession, root: str) -> DataFrame:
     feats, names = _v3(spark, root)
     z, _ = PR.z_array(feats, names)

@@ -3,7 +3,7 @@ import math
 import random
 
 import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 
@@ -130,3 +130,25 @@ def test_tree_shap_adds_up_to_the_forest_on_odd_tables(spark, data_dir):
     recon = joined["base"] + joined["total"] / joined["size"]
     assert np.allclose(recon, joined["mean"], atol=1e-6)
     assert shap["value"].notna().all()
+
+def test_boosted_trees_add_up_to_their_log_odds(spark):
+    df, data, _ = _forest(spark)
+    boosted = GBTClassifier(featuresCol="f", labelCol="label", weightCol="w", maxIter=5, maxDepth=3, seed=1).fit(data)
+    out = EX.tree_shap(df, ["src_file", "line_no"], ["a", "b", "c"], ["a", "b", "c"], boosted).toPandas()
+    probability = {r.src_file: r.p for r in boosted.transform(data).select("src_file", vector_to_array("probability")[1].alias("p")).collect()}
+    for name, rows in out[out["src_file"] != "dup"].groupby("src_file"):
+        p = probability[name]
+        assert abs(rows["base_value"].iloc[0] + rows["value"].sum() - math.log(p / (1 - p))) < 1e-6
+
+
+def test_additive_models_add_up_to_their_log_odds(spark):
+    df, data, _ = _forest(spark)
+    for learner in (LogisticRegression(featuresCol="f", labelCol="label", weightCol="w"),
+                    NaiveBayes(featuresCol="f", labelCol="label", modelType="gaussian")):
+        model = learner.fit(data)
+        out = EX.additive_terms(df, df, ["src_file"], ["a", "b", "c"], ["a", "b", "c"], model).toPandas()
+        probability = {r.src_file: r.p for r in model.transform(data).select("src_file", vector_to_array("probability")[1].alias("p")).collect()}
+        assert out.groupby("feature")["value"].mean().abs().max() < 1e-9
+        for name, rows in out[out["src_file"] != "dup"].groupby("src_file"):
+            p = probability[name]
+            assert abs(rows["base_value"].iloc[0] + rows["value"].sum() - math.log(p / (1 - p))) < 1e-6

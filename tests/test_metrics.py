@@ -80,3 +80,11 @@ def test_global_rank_equals_full_sort(spark):
     want = sorted(rows, key=lambda r: (-r[1], r[0] is None, r[0] or ""))
     assert [w[1] for w in want] == [g[1] for g in got]
     assert [w[0] for w in want] == [g[0] for g in got]
+
+
+def test_score_shares_sum_to_one_and_hold_the_edges(spark):
+    rows = [("a", 0.0), ("a", 12.5), ("a", 100.0), ("a", 99.9), ("b", 50.0)]
+    got = {r.group: r for r in M.score_shares(spark.createDataFrame(rows, "group string, score double"), ["group"], "score").collect()}
+    assert {i: v for i, v in enumerate(got["a"].shares) if v} == {0: 0.25, 3: 0.25, 23: 0.5}
+    assert got["b"].shares[12] == 1.0 and got["b"].whisker_low == got["b"].median == 50.0
+    assert (got["a"].q1, got["a"].median) == (9.375, 56.2)
