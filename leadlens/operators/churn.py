@@ -7,10 +7,11 @@ the exchange and never lands on one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.rules import churn_size_band
+from leadlens.operators.cohorts import by_dimension
 from leadlens.operators.features import decode_one_hot
 from leadlens.operators.ranking import global_rank
 
@@ -71,21 +72,18 @@ def churn_accounts(features: DataFrame) -> DataFrame:
 
 def churn_mix(tagged: DataFrame) -> DataFrame:
     """Share of paying and churned accounts per industry, size band and seniority."""
-    totals = tagged.groupBy("group").count()
     dims = {"industry": "industry_label", "size": "size_band", "seniority": "seniority"}
-    parts = []
-    for dim, c in dims.items():
-        parts.append(tagged.groupBy(F.lit(dim).alias("dimension"), F.col(c).alias("value")).agg(
-            F.count_if(F.col("group") == "Paying").alias("np"),
-            F.count_if(F.col("group") == "Churned").alias("nc")))
-    counts = parts[0].unionByName(parts[1]).unionByName(parts[2])
-    counts = counts.filter(~((F.col("dimension") == "size") & (F.col("value") == "Unknown")))
-    tot = totals.agg(F.sum(F.when(F.col("group") == "Paying", F.col("count"))).alias("tp"),
-                     F.sum(F.when(F.col("group") == "Churned", F.col("count"))).alias("tc"))
-    out = counts.crossJoin(tot).select(
-        "dimension", "value",
-        F.when(F.col("tp") > 0, 100.0 * F.col("np") / F.col("tp")).otherwise(F.lit(0.0)).alias("pct_paying"),
-        F.when(F.col("tc") > 0, 100.0 * F.col("nc") / F.col("tc")).otherwise(F.lit(0.0)).alias("pct_churned"))
+    counts = by_dimension(tagged, dims, F.count_if(F.col("group") == "Paying").alias("paying"),
+                          F.count_if(F.col("group") == "Churned").alias("churned"))
+
+    def pct(n: str) -> Column:
+        total = F.sum(n).over(Window.partitionBy("dimension"))
+        return F.when(total > 0, 100.0 * F.col(n) / total).otherwise(F.lit(0.0))
+
+    # Totals include accounts of unknown size, though that size has no row of its own.
+    out = counts.select("dimension", F.col("segment").alias("value"), pct("paying").alias("pct_paying"),
+                        pct("churned").alias("pct_churned"))
+    out = out.filter(~((F.col("dimension") == "size") & (F.col("value") == "Unknown")))
     out = out.withColumn("gap", F.col("pct_paying") - F.col("pct_churned"))
     return out.withColumn("flagged", (F.col("dimension") == "industry") & (F.abs("gap") >= 3))
 

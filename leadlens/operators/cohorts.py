@@ -2,12 +2,13 @@
 
 Segments of the four dimensions are computed with one grouping-sets aggregate (one scan,
 one exchange, partial aggregation map-side), so a segment holding a third of all leads
-costs no more than any other. The baseline is a one-row aggregate cross-joined back.
+costs no more than any other. Baselines and totals are window sums over the few segment rows, so the
+leads are read once.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadlens.functions.rules import DOMAINS, OUTCOME_CLASSES, lift_band
@@ -19,23 +20,23 @@ DIMENSIONS = {"industry": "industry_group", "size": "size_bucket", "seniority":
 SHOWN_MIN_N = {"industry": 5, "region": 3}
 
 
+def by_dimension(df: DataFrame, dims: dict[str, str], *aggregates: Column) -> DataFrame:
+    """Aggregates per (dimension, segment) for the text columns `dims` names, in one pass over `df`."""
+    cols = list(dims.values())
+    grouped = df.groupingSets([[c] for c in cols], *cols).agg(*aggregates, F.grouping_id().alias("_gid"))
+    last = len(cols) - 1
+    # The grouping id has a bit for every column that a row is not grouped by.
+    names = [F.when(F.col("_gid").bitwiseAND(1 << (last - i)) == 0, F.lit(dim)) for i, dim in enumerate(dims)]
+    return grouped.select(F.coalesce(*names).alias("dimension"), F.coalesce(*cols).alias("segment"), "*").drop("_gid", *cols)
+
+
 def segment_stats(features: DataFrame, dims: dict[str, str] = DIMENSIONS) -> DataFrame:
     """(dimension, segment, n, conversions, confirmed) for every occurring segment."""
-    cols = list(dims.values())
-    g = features.groupingSets([[c] for c in cols], *cols).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("converted").alias("conversions"),
-        F.sum("confirmed_label").alias("confirmed"), F.grouping_id().alias("gid"))
-    full = (1 << len(cols)) - 1
-    dim_expr = None
-    seg_expr = None
-    for i, (dim, c) in enumerate(dims.items()):
-        gid = full ^ (1 << (len(cols) - 1 - i))
-        cond = F.col("gid") == gid
-        dim_expr = F.when(cond, dim) if dim_expr is None else dim_expr.when(cond, dim)
-        seg_expr = F.when(cond, F.col(c)) if seg_expr is None else seg_expr.when(cond, F.col(c))
-    return g.select(dim_expr.alias("dimension"), seg_expr.alias("segment"), F.col("n").cast("bigint"),
-                    F.coalesce("conversions", F.lit(0)).cast("bigint").alias("conversions"),
-                    F.coalesce("confirmed", F.lit(0)).cast("bigint").alias("confirmed"))
+    def total(label: str) -> Column:
+        return F.coalesce(F.sum(label), F.lit(0)).cast("bigint")
+
+    return by_dimension(features, dims, F.count(F.lit(1)).alias("n"), total("converted").alias("conversions"),
+                        total("confirmed_label").alias("confirmed"))
 
 
 def baseline_rate(features: DataFrame) -> DataFrame:
@@ -56,13 +57,11 @@ def cohort_rates(features: DataFrame) -> DataFrame:
     ).withColumn("rank_in_dimension", F.row_number().over(w))
 
 
-def baseline_from_segments(stats: DataFrame, label: str = "conversions") -> DataFrame:
-    """Overall rate from the segment rows: each dimension partitions all leads, so one
-    dimension's totals are the table's. Reading the segment aggregate again lets Spark
-    reuse its exchange instead of scanning the lead pipeline a second time."""
-    first = next(iter(DIMENSIONS))
-    return stats.filter(F.col("dimension") == first).agg(
-        F.coalesce(F.try_divide(F.sum(label), F.sum("n")), F.lit(0.0)).cast("double").alias("baseline"))
+def with_baseline(stats: DataFrame, label: str = "conversions") -> DataFrame:
+    """Segment rows with the overall rate: each dimension covers all leads, so one dimension's sums are the table's."""
+    dimension = Window.partitionBy("dimension")
+    rate = F.try_divide(F.sum(label).over(dimension), F.sum("n").over(dimension))
+    return stats.withColumn("baseline", F.coalesce(rate, F.lit(0.0)))
 
 
 def _lift(rate, baseline):
@@ -77,9 +76,7 @@ def _shown():
 
 def cohort_lift_table(features: DataFrame) -> DataFrame:
     """Every segment with rate, lift, band, display flag and top-10 rank."""
-    stats = segment_stats(features)
-    base = baseline_from_segments(stats)
-    t = stats.crossJoin(base).select(
+    t = with_baseline(segment_stats(features)).select(
         "dimension", "segment", "n", "conversions", (F.col("conversions") / F.col("n")).alias("rate"),
         "baseline")
     t = t.withColumn("lift", _lift(F.col("rate"), F.col("baseline")))
@@ -104,21 +101,22 @@ def top_segments(features: DataFrame) -> DataFrame:
 
 
 def cross_cohort(features: DataFrame) -> DataFrame:
-    """Seniority x industry and size x industry grids, zero-filled over seen levels."""
-    grids = {"seniority": "seniority_label", "size": "size_bucket"}
-    parts = []
-    for grid, row_col in grids.items():
-        cells = features.groupBy(F.col(row_col).alias("row_value"), F.col("industry_group").alias("col_value")) \
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("converted").alias("conversions"))
-        # Level lists are the distinct values of two bounded categoricals.
-        rows = features.select(F.col(row_col).alias("row_value")).distinct()
-        cols = features.select(F.col("industry_group").alias("col_value")).distinct()
-        grid_df = rows.crossJoin(F.broadcast(cols)).join(cells, ["row_value", "col_value"], "left")
-        parts.append(grid_df.select(
-            F.lit(grid).alias("grid"), "row_value", "col_value",
-            F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
-            F.coalesce("conversions", F.lit(0)).cast("bigint").alias("conversions")))
-    out = parts[0].unionByName(parts[1])
+    """Seniority x industry and size x industry grids, zero-filled over seen levels.
+
+    All cells come from one aggregate. A grid has at most a few dozen, so it is filled up as one row.
+    """
+    rows, col = ["seniority_label", "size_bucket"], "industry_group"
+    cells = features.groupingSets([[r, col] for r in rows], *rows, col).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("converted").alias("conversions"), F.grouping("size_bucket").alias("_by_seniority"))
+    cells = cells.select(F.when(F.col("_by_seniority") == 1, "seniority").otherwise("size").alias("grid"),
+                         F.struct(F.coalesce(*rows).alias("row"), F.col(col).alias("col")).alias("at"), F.struct("n", "conversions").alias("cell"))
+    grids = cells.groupBy("grid").agg(F.collect_set("at.row").alias("rows"), F.collect_set("at.col").alias("cols"),
+                                      F.map_from_entries(F.collect_list(F.struct("at", "cell"))).alias("cells"))
+    filled = grids.select("grid", "cols", "cells", F.explode("rows").alias("row_value")) \
+        .select("grid", "cells", "row_value", F.explode("cols").alias("col_value"))
+    cell = F.try_element_at("cells", F.struct(F.col("row_value").alias("row"), F.col("col_value").alias("col")))
+    out = filled.select("grid", "row_value", "col_value", F.coalesce(cell["n"], F.lit(0)).cast("bigint").alias("n"),
+                        F.coalesce(cell["conversions"], F.lit(0)).cast("bigint").alias("conversions"))
     return out.withColumn("rate_pct", F.when(F.col("n") >= 3, F.lit(100.0) * F.col("conversions") / F.col("n")))
 
 
@@ -147,20 +145,13 @@ def funnel_breakdown(leads: DataFrame) -> DataFrame:
 
 
 def category_distribution(features: DataFrame) -> DataFrame:
+    """Leads and their share per value of each categorical."""
     dims = ["platform_clean", "industry_group", "region_clean", "seniority_label", "size_bucket",
             "stage_bucket", "outcome_class"]
-    g = features.groupingSets([[c] for c in dims], *dims).agg(F.count(F.lit(1)).alias("n"),
-                                                             F.grouping_id().alias("gid"))
-    full = (1 << len(dims)) - 1
-    dim_expr = seg = None
-    for i, c in enumerate(dims):
-        cond = F.col("gid") == (full ^ (1 << (len(dims) - 1 - i)))
-        dim_expr = F.when(cond, c) if dim_expr is None else dim_expr.when(cond, c)
-        seg = F.when(cond, F.col(c)) if seg is None else seg.when(cond, F.col(c))
-    total = features.agg(F.count(F.lit(1)).alias("total"))
-    return g.crossJoin(total).select(dim_expr.alias("dimension"), seg.alias("value"),
-                                     F.col("n").cast("bigint"),
-                                     (F.lit(100.0) * F.col("n") / F.col("total")).alias("pct"))
+    counts = by_dimension(features, {c: c for c in dims}, F.count(F.lit(1)).alias("n"))
+    total = F.sum("n").over(Window.partitionBy("dimension"))
+    return counts.select("dimension", F.col("segment").alias("value"), F.col("n").cast("bigint"),
+                         (F.lit(100.0) * F.col("n") / total).alias("pct"))
 
 
 def missing_profile(features: DataFrame) -> DataFrame:
@@ -201,13 +192,11 @@ def bounded_aliases(aliases: DataFrame) -> DataFrame:
 
 def public_cohorts(features: DataFrame, aliases: DataFrame) -> DataFrame:
     """Rates and lift on the confirmed label, relabelled with public aliases, no counts."""
-    stats = segment_stats(features)
-    base = baseline_from_segments(stats, "confirmed")
+    stats = with_baseline(segment_stats(features), "confirmed")
     alias_rows = bounded_aliases(aliases)
     t = stats.join(F.broadcast(alias_rows), (stats.dimension == alias_rows.dimension) &
                    (stats.segment == alias_rows.value), "inner") \
-        .select(stats.dimension, "alias", "n", (F.col("confirmed") / F.col("n")).alias("rate")) \
-        .crossJoin(base)
+        .select(stats.dimension, "alias", "n", (F.col("confirmed") / F.col("n")).alias("rate"), "baseline")
     t = t.withColumn("lift", _lift(F.col("rate"), F.col("baseline")))
     cand = (F.col("n") >= 5) & (F.col("alias") != "Unknown")
     w = Window.partitionBy("_cand").orderBy(F.col("lift").desc(), "dimension", "alias")

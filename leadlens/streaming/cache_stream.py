@@ -1,16 +1,15 @@
 """Keep the company lookup cache current while provider responses land as a stream.
 
-Responses are read with Structured Streaming from the landing folder. Each micro-batch
-folds its rows into a versioned table that holds, per (company key, provider), the
-latest landed response; the cache snapshot of that version is the prior cache plus the
-provider cascade over the table, so a late response of a better provider revises its
-key's record. Versions are named by batch id and written with overwrite, so a batch
-replayed after a stop rewrites the same version: the stream checkpoint and the
-versioned table together give exactly-once results.
+Responses are read with Structured Streaming from the landing folder. Each micro-batch reduces its own
+rows to the latest response per company key and provider and adds them to the state, in a folder named by
+batch id and written with overwrite: a batch replayed after a stop replaces its own rows, and no batch
+rewrites the others'. A snapshot is the prior cache plus the provider cascade over the whole state, so a
+late response of a better provider revises its key's record. Snapshots are written as versions of their own.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import uuid
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import enrich as E
 from leadlens.session import shared_folder
+from leadlens.sources.sinks import write_snapshot
 from leadlens.sources.tables import read_table
 
 LATEST_COLUMNS = ["company_key", "provider", "priority", "fetched_at", "http_status", "payload"]
@@ -32,50 +32,30 @@ def latest_per_provider(rows: DataFrame) -> DataFrame:
     return best.select(*[F.col(f"r.{c}").alias(c) for c in LATEST_COLUMNS])
 
 
-def _version_path(root: str, batch_id: int) -> str:
-    return f"{root.rstrip('/')}/latest/batch={batch_id:012d}"
+def _state(root: str) -> str:
+    return f"{root.rstrip('/')}/latest"
 
 
-def _latest_version(spark: SparkSession, root: str) -> str | None:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/latest")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    done = sorted(s.getPath().getName() for s in fs.listStatus(path)
-                  if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS")))
-    return f"{root.rstrip('/')}/latest/{done[-1]}" if done else None
-
-
-def fold_batch(spark: SparkSession, root: str, batch: DataFrame, batch_id: int) -> None:
-    """Merge one micro-batch into the latest-response table and write it as version batch_id."""
-    previous = _latest_version(spark, root)
-    if previous and previous.endswith(f"batch={batch_id:012d}"):
-        # Replay of a batch that completed before a stop: its version already exists.
-        return
-    rows = batch.select(*LATEST_COLUMNS)
-    if previous:
-        rows = spark.read.parquet(previous).select(*LATEST_COLUMNS).unionByName(rows)
-    latest_per_provider(rows).write.mode("overwrite").parquet(_version_path(root, batch_id))
-
-
-def cache_snapshot(spark: SparkSession, root: str, cache: DataFrame, at=None) -> DataFrame:
-    """Prior cache plus the cascade over the latest-response table (old entries win)."""
-    import datetime as _dt
-    version = _latest_version(spark, root)
-    if version is None:
+def add_batch(root: str, batch: DataFrame, batch_id: int) -> None:
+    """Add one micro-batch to the state, in place of an earlier try of the same batch."""
+    latest_per_provider(batch.select(*LATEST_COLUMNS)).write.mode("overwrite").parquet(f"{_state(root)}/batch={batch_id}")
+
+
+def cache_snapshot(spark: SparkSession, root: str, cache: DataFrame, at: dt.datetime | None = None) -> DataFrame:
+    """Prior cache plus the cascade over all responses so far (old entries win)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(_state(root))
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
         return cache.select(*E.CACHE_COLUMNS, "cached_at")
-    latest = spark.read.parquet(version)
-    at = at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
-    return E.merge_lookup_cache(cache, E.provider_cascade(latest), at)
+    latest = spark.read.parquet(_state(root)).select(*LATEST_COLUMNS)
+    return E.merge_lookup_cache(cache, E.provider_cascade(latest), at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
 
 
 def run_cache_stream(spark: SparkSession, responses_path: str, cache: DataFrame, state_root: str,
                      max_files_per_trigger: int = 1) -> DataFrame:
-    """Process every landed response file once (available-now trigger) and return the cache.
+    """Process every landed response file once (available-now trigger); write and return a cache snapshot.
 
-    `state_root` holds the stream checkpoint and the versioned latest-response table;
-    re-running with the same folder resumes where the last run stopped.
+    `state_root` holds the stream checkpoint, the state and the snapshots; re-running with the same folder
+    resumes where the last run stopped.
     """
     schema = spark.read.parquet(responses_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
@@ -88,12 +68,12 @@ def run_cache_stream(spark: SparkSession, responses_path: str, cache: DataFrame,
         responses_path = path.getParent().toString()
     stream = reader.parquet(responses_path)
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: fold_batch(spark, state_root, df, batch_id))
+             .foreachBatch(lambda df, batch_id: add_batch(state_root, df, batch_id))
              .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoint")
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return cache_snapshot(spark, state_root, cache)
+    return spark.read.parquet(write_snapshot(cache_snapshot(spark, state_root, cache), f"{state_root.rstrip('/')}/snapshots"))
 
 
 def enrichment_cache_stream(spark: SparkSession, root: str) -> DataFrame:
