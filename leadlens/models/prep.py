@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 KEY = ["src_file", "line_no"]
-# Hash-prefix buckets of the within-class rank (2**10 buckets per class).
-RANK_BUCKET_BITS = 10
+# Hash-prefix buckets of the within-class rank: even a class of billions leaves each window task small.
+RANK_BUCKET_BITS = 16
 
 
 def seeded_hash(seed: int, cols=KEY) -> Column:
@@ -27,7 +27,7 @@ def rank_in_class(df: DataFrame, label: str, seed: int, key=KEY) -> DataFrame:
     h = seeded_hash(seed, key)
     base = df.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - RANK_BUCKET_BITS))
     sizes = base.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
-    # At most 2 x 1,024 rows: the window and the broadcast below are bounded by construction.
+    # At most 2**16 short rows per class: the window and the broadcast below are bounded by construction.
     before = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(label, "_b", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"))
     joined = base.join(F.broadcast(offsets), [label, "_b"], "inner")

@@ -2,9 +2,10 @@
 
 Curve metrics (ROC-AUC, average precision, ROC and PR curves) need running totals in
 descending score order. Rows are first reduced to one row per (group, distinct score);
-those are split into score buckets, per-bucket totals give each bucket's offset (a few
-hundred rows per group), and the running sum is taken inside each (group, bucket)
-window. No window ever holds a whole group, and nothing is collected to the driver.
+those are split into score buckets at approximate quantiles, so that scores piled up near one
+value spread over many buckets. Per-bucket totals give each bucket's offset (a few hundred rows
+per group), and the running sum is taken inside each (group, bucket) window. No window ever holds
+a whole group, and nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from leadlens.functions.rules import ICP_TIERS, icp_tier, lead_tier
 
 # Number of score buckets of the two-level running sum.
-CURVE_BUCKETS = 512
+CURVE_BUCKETS = 256
 
 
 def score_points(df: DataFrame, groups: list[str], score: str = "p", label: str = "y",
@@ -24,13 +25,10 @@ def score_points(df: DataFrame, groups: list[str], score: str = "p", label: str
     pts = df.groupBy(*groups, F.col(score).alias("s")).agg(
         F.sum(F.col(label).cast("long")).alias("pos"),
         F.sum((1 - F.col(label)).cast("long")).alias("neg"))
-    rng = pts.groupBy(*groups).agg(F.min("s").alias("lo"), F.max("s").alias("hi"),
-                                   F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    width = F.col("hi") - F.col("lo")
-    bucket = F.when(width > 0, F.least(F.floor((F.col("s") - F.col("lo")) / width * buckets),
-                                       F.lit(buckets - 1))).otherwise(F.lit(0)).cast("int")
+    edges = F.percentile_approx("s", [i / buckets for i in range(1, buckets)], 4 * buckets)
+    rng = pts.groupBy(*groups).agg(edges.alias("edges"), F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     pts = pts.join(rng, groups, "inner") if groups else pts.crossJoin(rng)
-    pts = pts.withColumn("b", bucket)
+    pts = pts.withColumn("b", F.size(F.filter("edges", lambda edge: edge < F.col("s")))).drop("edges")
     per_bucket = pts.groupBy(*groups, "b").agg(F.sum("pos").alias("bpos"), F.sum("neg").alias("bneg"))
     above = Window.partitionBy(*groups).orderBy(F.col("b").desc()).rowsBetween(Window.unboundedPreceding, -1)
     offsets = per_bucket.select(*groups, "b",

@@ -88,3 +88,13 @@ def test_score_shares_sum_to_one_and_hold_the_edges(spark):
     assert {i: v for i, v in enumerate(got["a"].shares) if v} == {0: 0.25, 3: 0.25, 23: 0.5}
     assert got["b"].shares[12] == 1.0 and got["b"].whisker_low == got["b"].median == 50.0
     assert (got["a"].q1, got["a"].median) == (9.375, 56.2)
+
+
+def test_piled_up_scores_spread_over_buckets(spark):
+    # Nearly all probabilities lie close to zero, as those of a model of rare events do.
+    rng = random.Random(5)
+    pairs = [(rng.random() ** 30, int(rng.random() < 0.1)) for _ in range(1500)] + [(0.5, 1)] * 50
+    assert abs(M.roc_auc(scored(spark, pairs), ["g"]).first()["roc_auc"] - brute_auc(pairs)) < 1e-9
+    points = M.score_points(scored(spark, pairs), [], buckets=16).orderBy(F.desc("s")).collect()
+    for r in points[::100]:
+        assert r.tp == sum(y for p, y in pairs if p >= r.s) and r.fp == sum(1 - y for p, y in pairs if p >= r.s)
