@@ -55,6 +55,7 @@ class ToxicExamples:
 
     def index(self, examples: list[tuple[int, int, tuple[int, ...], np.ndarray]]) -> None:
         """Build the inverted index of (doc_id, label, terms, weights) and calibrate the votes on it."""
+        self.clean = sum(not e[1] for e in examples)
         plain = [e for e in examples if not e[2]]
         rate = (sum(e[1] for e in examples) + 1) / (len(examples) + 2)
         self.rate, self.plain_score = rate, (sum(e[1] for e in plain) + rate) / (len(plain) + 1)
@@ -188,8 +189,11 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     of such examples and no evidence. Without labels every score is one half. Repeated rows score alike.
     Input columns named like an added one are replaced.
     """
-    examples = learn_examples(docs, labels)
+    return add_scores(docs, learn_examples(docs, labels))
+
 
+def add_scores(docs: DataFrame, examples: Broadcast) -> DataFrame:
+    """Add `score` and `evidence` by examples learned before."""
     def score(texts: pd.Series) -> pd.DataFrame:
         return pd.DataFrame([examples.value.score(t) for t in texts], columns=["score", "evidence"])
 
@@ -203,9 +207,15 @@ def held_out(doc_id: Column) -> Column:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, least_score: float = 0.3) -> DataFrame:
-    """Documents that score below `least_score`, unchanged."""
+    """Documents that score below `least_score`, unchanged.
+
+    All are kept when no clean example can be learned from: nothing then tells clean texts from toxic ones.
+    """
+    examples = learn_examples(docs, labels)
+    if not examples.value.clean:
+        return docs
     saved = {c: f"__{c}" for c in ("score", "evidence") if c in docs.columns}
-    scored = score_toxicity(docs.withColumnsRenamed(saved), labels).where(F.col("score") < least_score).drop("score", "evidence")
+    scored = add_scores(docs.withColumnsRenamed(saved), examples).where(F.col("score") < least_score).drop("score", "evidence")
     return scored.withColumnsRenamed({v: k for k, v in saved.items()}).select(*docs.columns)
 
 

@@ -54,6 +54,13 @@ def test_held_out_texts_are_told_apart(spark, make_docs, odd_rows):
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_documents_stay_without_clean_examples(spark, make_docs):
+    docs = make_docs([(i, t) for i, t, _ in toxic_texts(20, 3)])
+    for labels in ([], [(1000, 1), (1001, 0)], [(0, 1), (5, 1)]):
+        kept = toxicity.drop_toxic(docs, spark.createDataFrame(labels, "doc_id long, toxic int"))
+        assert sorted(kept.collect()) == sorted(docs.collect())
+
+
 def test_page_languages(spark, make_docs):
     said = {"en": "the weather this morning was fine and the others thought so", "fr": "le temps de ce matin était beau et les autres pensaient", "de": "das wetter heute morgen war schön und die anderen dachten"}
     docs = make_docs([(i, text, lang) for i, (lang, text) in enumerate(list(said.items()) * 3)] + [(99, None, "en"), (98, "unknown", None)])
