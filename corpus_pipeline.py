@@ -36,8 +36,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Deal the documents to 8 shards by doc_id."""
-    return sharding.assign_shards(docs, 8)
+    """Deal the documents to 8 shards by doc_id; slots follow the training order in which they were stored."""
+    docs, order = sharding.stored_order(docs)
+    return sharding.assign_shards(docs, 8, order=order)
 
 
 STAGES = [

@@ -36,24 +36,37 @@ def jump_shard(key: Column, shards: int) -> Column:
     return found.cast("int")
 
 
-def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", grown: bool = True) -> DataFrame:
+def stored_order(docs: DataFrame) -> tuple[DataFrame, tuple[str, str]]:
+    """Add each row's place in the Parquet files that a sorted table was written to, as an order for `assign_shards`."""
+    name = F.col("_metadata.file_name")
+    part = F.struct(F.regexp_extract(name, r"^part-(\d+)", 1).try_cast("long"), name)
+    return docs.withColumns({"__part": part, "__row": F.col("_metadata.row_index")}), ("__part", "__row")
+
+
+def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", grown: bool = True, order: tuple[str, str] | None = None) -> DataFrame:
     """Add `shard`, its gapless `slot` from 0 and, if wanted, `grown_shard` for one more shard.
 
     The key alone decides the shard, so repeated keys stay together and null keys share a shard. Slots
-    follow a hash of the key: rows are counted by shard and hash bucket, and each bucket numbers its own
-    rows after the ones before it. Input columns named like an added one are replaced. An empty
-    table gives an empty table.
+    follow `order`, which names two columns and drops them: the part of the table a row is in and its number in
+    that part. Without it they follow a hash of the key. Rows are counted by shard and bucket (a run of
+    row numbers, or of hashes), and each bucket numbers its own rows after the ones before it. Input columns
+    named like an added one are replaced. An empty table gives an empty table.
     """
     added = {"shard": jump_shard(F.col(key), shards)} | ({"grown_shard": jump_shard(F.col(key), shards + 1)} if grown else {})
-    buckets = docs.count() // (SLOT_BUCKET_ROWS * shards) + 1
-    rows = docs.drop("slot").withColumns(added).withColumn("__bucket", F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(buckets)))
+    if order:
+        part, row = map(F.col, order)
+        bucket, turn = F.struct(part, F.floor(row / (SLOT_BUCKET_ROWS * shards))), [row]
+    else:
+        buckets = docs.count() // (SLOT_BUCKET_ROWS * shards) + 1
+        bucket, turn = F.pmod(F.xxhash64(F.lit("slot"), F.col(key)), F.lit(buckets)), [F.xxhash64(F.lit("row"), F.col(key)), F.col(key)]
+    rows = docs.drop("slot").withColumns(added).withColumn("__bucket", bucket)
     before = Window.partitionBy("shard").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (rows.groupBy("shard", "__bucket").agg(F.count(F.lit(1)).alias("__n"))
                .select("shard", "__bucket", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__before")))
-    order = Window.partitionBy("shard", "__bucket").orderBy(F.xxhash64(F.lit("row"), F.col(key)), F.col(key))
+    within = Window.partitionBy("shard", "__bucket").orderBy(*turn)
     return (rows.join(offsets, ["shard", "__bucket"])
-            .withColumn("slot", F.col("__before") + F.row_number().over(order) - 1)
-            .drop("__bucket", "__before"))
+            .withColumn("slot", F.col("__before") + F.row_number().over(within) - 1)
+            .drop("__bucket", "__before", *(order or ())))
 
 
 def shard_documents(spark: SparkSession, root: str) -> DataFrame:

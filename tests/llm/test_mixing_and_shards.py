@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from leadlens.llm import mixing, sharding
 
 
@@ -82,3 +83,19 @@ def test_slots_have_no_gaps(make_docs, odd_rows, monkeypatch, bucket_rows):
     assert all(sorted(s) == list(range(len(s))) for s in slots.values())
     assert sum(map(len, slots.values())) == len(odd_rows) + 60
     assert sharding.assign_shards(make_docs([]), 3).count() == 0
+
+
+@pytest.mark.parametrize("bucket_rows", [50_000, 2])
+def test_slots_follow_training_order(spark, make_docs, monkeypatch, tmp_path, bucket_rows):
+    monkeypatch.setattr(sharding, "SLOT_BUCKET_ROWS", bucket_rows)
+    docs = make_docs([(i, "a b c d e", "en", ["early", "late"][i % 2]) for i in range(300)])
+    stream = mixing.training_stream(mixing.plan_mix(docs, [[4.0, 1.0], [1.0, 4.0]], 1.5, 2))
+    stream.write.option("maxRecordsPerFile", 60).parquet(str(tmp_path / "mixed"))
+    order = [r.doc_id for r in stream.collect()]
+    slots = defaultdict(list)
+    for r in corpus_pipeline.shard(spark, spark.read.parquet(str(tmp_path / "mixed")), "").orderBy("shard", "slot").collect():
+        assert r.slot == len(slots[r.shard])
+        slots[r.shard].append(r.doc_id)
+    assert len(order) == sum(map(len, slots.values())) == 450
+    for ids in slots.values():
+        assert ids == [i for i in order if i in set(ids)]
