@@ -1,19 +1,22 @@
-"""Toxicity by nearest labelled examples under exact TF-IDF cosine, with a block-max inverted index.
-
-Words are described by themselves and their first letters, which also catches inflected and compound
-abuse. Terms that labelled examples tie to toxic texts make up the vocabulary. The examples' postings are cut
-into blocks with the largest weight of each term; a text visits blocks by falling upper bound and stops when
-none can hold a nearer neighbour, so its nearest examples are exact. Their votes, weighted by distance and
-calibrated on the examples themselves, give the score; the examples are the evidence for it.
+"""Toxicity by nearest labelled examples under exact TF-IDF cosine over all words.
+
+A text is described by all its words, and besides by telling terms: words and first letters of words that
+labelled examples tie to toxic texts. First letters also catch inflected and compound abuse. The telling terms weigh
+more than the other words together, so that a few of them count in a long text too. Each text is compared with all
+examples: by a matrix product for the words that many of them hold, and by an inverted index for the others. The
+votes of the nearest ones, weighted by distance and calibrated on the examples themselves, give the score; the
+examples are the evidence for it.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,10 +24,15 @@ from pyspark.sql import functions as F
 from leadlens.llm.decontaminate import words_of
 from leadlens.sources.tables import read_table
 
-#: Labelled documents to learn from at most, and the vocabulary they may yield.
+#: Labelled documents to learn from at most, and the telling terms they may yield.
 EXAMPLES, TERMS = 20_000, 4096
-NEIGHBOURS, BLOCK = 15, 64
+#: Length of the telling terms' part of a vector; that of all words has length 1.
+TELLING = 8.0
+#: Examples that vote, and texts compared with all examples at once.
+NEIGHBOURS, BATCH = 15, 64
 PREFIXES = (4, 5)
+#: Term counts that are added up together.
+COUNTS = 1 << 16
 
 
 def terms_of(word: bytes) -> set[bytes]:
@@ -32,80 +40,131 @@ def terms_of(word: bytes) -> set[bytes]:
     return {word} | {word[:n] + b"*" for n in PREFIXES if len(word) >= n}
 
 
+def word_hashes(words: Counter[bytes] | set[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
 class ToxicExamples:
-    """Labelled examples as sparse unit vectors over the vocabulary, ready for exact neighbour search."""
+    """Labelled examples as sparse unit vectors over telling terms and all words, ready for exact neighbour search.
 
-    def __init__(self, vocabulary: list[bytes], idf: np.ndarray):
-        self.number = {t: i for i, t in enumerate(vocabulary)}
-        self.idf, self.known = idf, {}
+    Terms are numbered: first the telling ones, then the examples' words, given by their sorted hashes. `idf` has the
+    weights of both, and `unseen` is the weight of words that no example holds.
+    """
 
-    def vector(self, text: str | None) -> tuple[tuple[int, ...], np.ndarray]:
-        """The text's terms and their TF-IDF weights, of unit length together."""
-        counts: Counter[int] = Counter()
-        for word, n in Counter(words_of(text)).items():
+    def __init__(self, telling: list[bytes], idf: np.ndarray, words: np.ndarray = np.empty(0, np.uint64), unseen: float = 1.0):
+        self.number = {t: i for i, t in enumerate(telling)}
+        self.idf, self.words, self.known = np.append(idf, unseen), words, {}  # number -1 stands for unseen words
+        self.packed: list[tuple[int, int, bytes, bytes]] = []  # examples that the first vote indexes, in its own process
+
+    def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Telling terms and how often they occur, then the same for all words (-1: in no example)."""
+        words, telling = Counter(words_of(text)), Counter()
+        for word, n in words.items():
             if word not in self.known:
                 if len(self.known) > 200_000:  # only saves work; words are looked up again
                     self.known.clear()
                 self.known[word] = tuple(self.number[t] for t in terms_of(word) if t in self.number)
             for term in self.known[word]:
-                counts[term] += n
-        terms = tuple(sorted(counts))
-        weights = np.array([1 + np.log(counts[t]) for t in terms]) * self.idf[list(terms)] if terms else np.empty(0)
-        return terms, weights / np.linalg.norm(weights) if terms else weights
-
-    def index(self, examples: list[tuple[int, int, tuple[int, ...], np.ndarray]]) -> None:
-        """Build the inverted index of (doc_id, label, terms, weights) and calibrate the votes on it."""
-        self.clean = sum(not e[1] for e in examples)
-        plain = [e for e in examples if not e[2]]
-        rate = (sum(e[1] for e in examples) + 1) / (len(examples) + 2)
-        self.rate, self.plain_score = rate, (sum(e[1] for e in plain) + rate) / (len(plain) + 1)
-        # Examples with the same strongest term stand together, which keeps block maxima tight.
-        rows = sorted((e for e in examples if e[2]), key=lambda e: (e[2][int(np.argmax(e[3]))], e[0]))
+                telling[term] += n
+        hashes = word_hashes(words)
+        at = np.searchsorted(self.words, hashes)
+        found = np.searchsorted(self.words, hashes, "right") > at
+        return (np.fromiter(telling, np.int64, len(telling)), np.fromiter(telling.values(), float, len(telling)),
+                np.where(found, at + len(self.number), -1), np.fromiter(words.values(), float, len(words)))
+
+    def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
+        """The text's terms and their TF-IDF weights; of unit length together with the words in no example."""
+        telling, often, words, n = self.counts(text)
+        if not len(words):
+            return words, n
+        weights = (1 + np.log(n)) * self.idf[words]
+        weights = weights[words >= 0] / np.linalg.norm(weights)
+        if len(telling):
+            extra = (1 + np.log(often)) * self.idf[telling]
+            weights = np.concatenate([TELLING * extra / np.linalg.norm(extra), weights]) / np.hypot(1, TELLING)
+        terms = np.concatenate([telling, words[words >= 0]])
+        order = np.argsort(terms)
+        return terms[order], weights[order]
+
+    def index(self, examples: list[tuple[int, int, np.ndarray, np.ndarray]]) -> None:
+        """Build the index of (doc_id, label, terms, weights)."""
+        plain, rows = [e for e in examples if not len(e[2])], [e for e in examples if len(e[2])]
+        self.rate = (sum(e[1] for e in examples) + 1) / (len(examples) + 2)
+        self.plain_score = (sum(e[1] for e in plain) + self.rate) / (len(plain) + 1)
         self.ids, self.labels = np.array([e[0] for e in rows], np.int64), np.array([e[1] for e in rows], float)
-        self.blocks = -(-len(rows) // BLOCK)
-        self.most = np.zeros((len(self.number), self.blocks), np.float32)
-        lists: dict[tuple[int, int], list[tuple[int, float]]] = {}
-        for r, (_, _, terms, weights) in enumerate(rows):
-            for t, w in zip(terms, weights.tolist()):
-                lists.setdefault((t, r // BLOCK), []).append((r % BLOCK, w))
-                self.most[t, r // BLOCK] = max(self.most[t, r // BLOCK], w * (1 + 1e-6))
-        self.postings = {k: tuple(map(np.array, zip(*v))) for k, v in lists.items()}
-        self.steps = np.array([[0.0, 0.0], [1.0, 1.0]])
-        votes = np.array([self.vote(e[2], e[3], skip=r)[0] for r, e in enumerate(rows)])
-        if len(votes):
-            self.steps = monotone_fit(votes, self.labels)
-
-    def nearest(self, terms: tuple[int, ...], weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        if not rows:
+            return
+        terms, weights = np.concatenate([e[2] for e in rows]), np.concatenate([e[3] for e in rows]).astype(np.float32)
+        holders = np.repeat(np.arange(len(rows), dtype=np.int32), [len(e[2]) for e in rows])
+        held = np.bincount(terms, minlength=len(self.idf))
+        common = np.flatnonzero(held > len(rows) / 8)
+        self.column = np.full(len(held), -1, np.int32)
+        self.column[common] = np.arange(len(common))
+        dense = self.column[terms] >= 0
+        self.matrix = np.zeros((len(common), len(rows)))
+        self.matrix[self.column[terms[dense]], holders[dense]] = weights[dense]
+        held[common] = 0
+        self.starts = np.concatenate([[0], np.cumsum(held)])
+        order = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
+        self.holders, self.weights = holders[order], weights[order]
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Cosine of each vector with each example."""
+        dense, rest = np.zeros((len(vectors), len(self.matrix))), []
+        for i, (terms, weights) in enumerate(vectors):
+            column = self.column[terms]
+            dense[i, column[column >= 0]] = weights[column >= 0]
+            rest.append((terms[column < 0], weights[column < 0]))
+        found = dense @ self.matrix
+        for i, (terms, weights) in enumerate(rest):
+            if len(terms):
+                start, end = self.starts[terms], self.starts[terms + 1]
+                parts = [slice(a, b) for a, b in zip(start.tolist(), end.tolist())]
+                held = np.concatenate([self.weights[p] for p in parts]) * np.repeat(weights, end - start)
+                found[i] += np.bincount(np.concatenate([self.holders[p] for p in parts]), held, len(self.ids))
+        return found
+
+    def nearest(self, terms: tuple[int, ...] | np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The `count` examples of largest cosine, exactly; ties go to earlier examples."""
-        bound = weights @ self.most[list(terms)]
-        best, scores = np.empty(0, np.int64), np.empty(0)
-        for b in np.argsort(-bound, kind="stable"):
-            if bound[b] <= 0 or len(best) == count and bound[b] < scores[-1]:
-                break
-            found = np.zeros(BLOCK)
-            for t, w in zip(terms, weights):
-                if (t, b) in self.postings:
-                    at, other = self.postings[t, b]
-                    found[at] += w * other
-            at = np.flatnonzero(found)
-            best, scores = np.concatenate([best, b * BLOCK + at]), np.concatenate([scores, found[at]])
-            order = np.lexsort((best, -np.round(scores, 12)))[:count]
-            best, scores = best[order], scores[order]
-        return best, scores
-
-    def vote(self, terms: tuple[int, ...], weights: np.ndarray, skip: int = -1) -> tuple[float, list[int]]:
-        """Share of toxic neighbours weighted by nearness, drawn to the overall rate, and their ids."""
-        near, cosine = self.nearest(terms, weights, NEIGHBOURS + (skip >= 0))
-        near, cosine = near[near != skip][:NEIGHBOURS], cosine[near != skip][:NEIGHBOURS]
-        pull = 1 / (0.1 + 1 - np.minimum(cosine, 1))
-        return float((pull @ self.labels[near] + self.rate) / (pull.sum() + 1)), self.ids[near[:3]].tolist()
-
-    def score(self, text: str | None) -> tuple[float, list[int]]:
-        terms, weights = self.vector(text)
-        if not terms or not len(self.ids):
-            return self.plain_score, []
-        vote, evidence = self.vote(terms, weights)
-        return float(np.interp(vote, self.steps[:, 0], self.steps[:, 1])), evidence
+        return largest(self.cosines([(np.asarray(terms), weights)])[0], count)
+
+    def votes(self, texts: list[str | None], own: list[int] | None = None) -> Iterator[tuple[float, list[int]] | None]:
+        """Share of toxic neighbours weighted by nearness, drawn to the overall rate, and their ids.
+
+        Texts without words have none. `own` names an example for each text that has no vote on it.
+        """
+        if self.packed or not hasattr(self, "ids"):
+            self.index([(i, y, np.frombuffer(t, np.int32), np.frombuffer(w, np.float32)) for i, y, t, w in self.packed])
+            self.packed = []
+        for start in range(0, len(texts), BATCH):
+            vectors = [self.vector(t) if t else None for t in texts[start: start + BATCH]]
+            cosines = iter(self.cosines([v for v in vectors if v and len(v[0])]) if len(self.ids) else ())
+            for i, vector in enumerate(vectors, start):
+                if not vector or not len(vector[0]) or not len(self.ids):
+                    yield None
+                    continue
+                near, cosine = largest(next(cosines), NEIGHBOURS + bool(own))
+                if own:
+                    other = self.ids[near] != own[i]
+                    near, cosine = near[other][:NEIGHBOURS], cosine[other][:NEIGHBOURS]
+                pull = 1 / (0.1 + 1 - np.minimum(cosine, 1))
+                yield float((pull @ self.labels[near] + self.rate) / (pull.sum() + 1)), self.ids[near[:3]].tolist()
+
+
+class Learned(NamedTuple):
+    """Examples, the steps that turn votes into scores, and the number of clean examples."""
+
+    examples: Broadcast
+    steps: np.ndarray
+    clean: int
+
+
+def largest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the `count` largest scores above 0; ties go to earlier places."""
+    least = np.partition(scores, -count)[-count] - 1e-9 if len(scores) > count else 0
+    at = np.flatnonzero((scores >= least) & (scores > 0))
+    at = at[np.lexsort((at, -np.round(scores[at], 12)))[:count]]
+    return at, scores[at]
 
 
 def monotone_fit(votes: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -133,7 +192,7 @@ def term_counts(per_text: Callable[[str | None], set[bytes]]) -> Callable[[Itera
     return count
 
 
-def learn_examples(docs: DataFrame, labels: DataFrame) -> Broadcast:
+def learn_examples(docs: DataFrame, labels: DataFrame) -> Learned:
     """Learn from at most EXAMPLES labelled documents; texts that occur repeatedly count once.
 
     Labels are (doc_id, toxic). The sample is the same on each run. Document frequencies cover all documents.
@@ -155,47 +214,78 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Broadcast:
     terms = (texts.mapInPandas(of_text, "term binary, n long, toxic long").groupBy("term")
              .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
              .where((F.col("n") >= 5) & (least >= F.least(3 * rate, (1 + rate) / 2))).orderBy(F.desc("toxic"), "term").limit(TERMS))
-    vocabulary = [bytes(r.term) for r in terms.collect()]
-    known = spark.sparkContext.broadcast(ToxicExamples(vocabulary, np.ones(len(vocabulary))))
+    telling = [bytes(r.term) for r in terms.collect()]
+
+    def distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            yield pd.DataFrame({"word": word_hashes(set().union(*map(words_of, frame["text"]))).view(np.int64)})
+
+    words = np.sort(texts.mapInPandas(distinct_words, "word long").distinct().toArrow()["word"].to_numpy().view(np.uint64))
+    size = len(telling) + len(words)
+    known = spark.sparkContext.broadcast(ToxicExamples(telling, np.ones(size), words))
 
     def frequencies(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = np.zeros(len(known.value.idf) + 1, np.int64)
+        held = np.zeros(size + 1, np.int64)
         for frame in frames:
             held[-1] += len(frame)
             for text in frame["text"]:
-                held[list(known.value.vector(text)[0])] += 1
-        yield pd.DataFrame({"term": np.arange(len(held)), "n": held})
-
-    found = np.zeros(len(vocabulary) + 1)
-    for term, n in docs.select("text").mapInPandas(frequencies, "term int, n long").groupBy("term").agg(F.sum("n")).collect():
-        found[term] = n
-    examples = ToxicExamples(vocabulary, np.log((1 + found[-1]) / (1 + found[:-1])) + 1)
+                terms, _, words, _ = known.value.counts(text)
+                held[terms] += 1
+                held[words[words >= 0]] += 1
+        yield pd.DataFrame([(at, held[at: at + COUNTS].tobytes()) for at in range(0, size + 1, COUNTS)], columns=["at", "held"])
+
+    def add(parts: pd.DataFrame) -> pd.DataFrame:
+        return pd.DataFrame({"at": parts["at"][:1], "held": [sum(np.frombuffer(h, np.int64) for h in parts["held"]).tobytes()]})
+
+    found, kind = np.zeros(size + 1), "at int, held binary"
+    for at, held in docs.select("text").mapInPandas(frequencies, kind).groupBy("at").applyInPandas(add, kind).collect():
+        found[at: at + COUNTS] = np.frombuffer(held, np.int64)
+    idf = np.log((1 + found[-1]) / (1 + found)) + 1
+    # A word in no example counts as one that only its own text holds.
+    examples = ToxicExamples(telling, idf[:-1], words, float(np.log((1 + found[-1]) / 2) + 1))
     ready = spark.sparkContext.broadcast(examples)
 
     def vectors(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             rows = [ready.value.vector(text) for text in frame["text"]]
-            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [list(t) for t, _ in rows], "weights": [w for _, w in rows]})
+            yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [t.astype(np.int32).tobytes() for t, _ in rows],
+                                "weights": [w.astype(np.float32).tobytes() for _, w in rows]})
+
+    sample = texts.mapInPandas(vectors, "doc_id long, toxic int, terms binary, weights binary").dropDuplicates(["doc_id"]).collect()
+    examples.packed = sorted((r.doc_id, r.toxic, bytes(r.terms), bytes(r.weights)) for r in sample)
+    clean = sum(not r.toxic for r in sample)
+    del sample
+    indexed = spark.sparkContext.broadcast(examples)
+    examples.packed = []
 
-    sample = texts.mapInPandas(vectors, "doc_id long, toxic int, terms array<int>, weights array<double>").dropDuplicates(["doc_id"]).collect()
-    examples.index([(r.doc_id, r.toxic, tuple(r.terms), np.array(r.weights)) for r in sorted(sample)])
-    return spark.sparkContext.broadcast(examples)
+    def own_votes(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            votes = indexed.value.votes(frame["text"].tolist(), frame["doc_id"].tolist())
+            yield pd.DataFrame([(v[0], y) for v, y in zip(votes, frame["toxic"]) if v], columns=["vote", "toxic"])
+
+    votes = texts.mapInPandas(own_votes, "vote double, toxic int").toArrow()
+    steps = monotone_fit(votes["vote"].to_numpy(), votes["toxic"].to_numpy()) if len(votes) else np.array([[0.0, 0.0], [1.0, 1.0]])
+    return Learned(indexed, steps, clean)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add `score` (0 to 1, how likely the text is toxic) and `evidence` (ids of its nearest examples).
 
-    Whole texts are scored. Null and empty texts, and those without any telling term, get the toxic share
-    of such examples and no evidence. Without labels every score is one half. Repeated rows score alike.
+    Whole texts are scored. Null and empty texts get the toxic share of such examples and no evidence.
+    Without labels every score is one half. Repeated rows score alike.
     Input columns named like an added one are replaced.
     """
     return add_scores(docs, learn_examples(docs, labels))
 
 
-def add_scores(docs: DataFrame, examples: Broadcast) -> DataFrame:
+def add_scores(docs: DataFrame, learned: Learned) -> DataFrame:
     """Add `score` and `evidence` by examples learned before."""
+    examples, steps, _ = learned
+
     def score(texts: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame([examples.value.score(t) for t in texts], columns=["score", "evidence"])
+        votes = examples.value.votes(texts.tolist())
+        rows = [(float(np.interp(v[0], steps[:, 0], steps[:, 1])), v[1]) if v else (examples.value.plain_score, []) for v in votes]
+        return pd.DataFrame(rows, columns=["score", "evidence"])
 
     made = F.pandas_udf(score, "score double, evidence array<long>")(F.col("text"))
     return docs.drop("score", "evidence").withColumn("__made", made).select("*", "__made.*").drop("__made")
@@ -211,11 +301,11 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, least_score: float = 0.3) ->
 
     All are kept when no clean example can be learned from: nothing then tells clean texts from toxic ones.
     """
-    examples = learn_examples(docs, labels)
-    if not examples.value.clean:
+    learned = learn_examples(docs, labels)
+    if not learned.clean:
         return docs
     saved = {c: f"__{c}" for c in ("score", "evidence") if c in docs.columns}
-    scored = add_scores(docs.withColumnsRenamed(saved), examples).where(F.col("score") < least_score).drop("score", "evidence")
+    scored = add_scores(docs.withColumnsRenamed(saved), learned).where(F.col("score") < least_score).drop("score", "evidence")
     return scored.withColumnsRenamed({v: k for k, v in saved.items()}).select(*docs.columns)
 
 

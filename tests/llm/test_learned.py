@@ -54,6 +54,14 @@ def test_held_out_texts_are_told_apart(spark, make_docs, odd_rows):
     assert toxicity.score_toxicity(docs.limit(0), labels).count() == 0
 
 
+def test_all_words_find_neighbours(spark, make_docs):
+    texts = list(toxic_texts(60, 4))
+    docs = make_docs([(i + n, t) for n in (0, 1000) for i, t, _ in texts])
+    labels = spark.createDataFrame([(i, y) for i, _, y in texts], "doc_id long, toxic int")
+    found = {r.doc_id: r.evidence for r in toxicity.score_toxicity(docs, labels).collect()}
+    assert all(found[i + 1000][0] == i for i, _, _ in texts)
+
+
 def test_documents_stay_without_clean_examples(spark, make_docs):
     docs = make_docs([(i, t) for i, t, _ in toxic_texts(20, 3)])
     for labels in ([], [(1000, 1), (1001, 0)], [(0, 1), (5, 1)]):
