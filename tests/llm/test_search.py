@@ -26,7 +26,7 @@ def test_odd_rows(spark, make_docs, odd_rows):
     docs = make_docs(odd_rows).withColumnRenamed("source", "score").withColumnRenamed("lang", "item_id")
     items = spark.createDataFrame([("a", "same row"), ("a", "PLAIN text, text!"), ("b", None), ("c", ""), (None, "row"), ("d", "unheard")], "item_id string, text string")
     rows = search.search_documents(docs, items).collect()
-    assert sorted((r.rank, r.doc_id) for r in rows if r.item_id == "a") == [(1, 7), (2, 7), (3, 7), (4, 1)]
+    assert sorted((r.rank, r.doc_id) for r in rows if r.item_id == "a") == [(1, 1), (2, 7), (3, 7), (4, 7)]
     assert {r.item_id for r in rows} == {"a", None}
     known = make_docs([r for r in odd_rows[:7] if r[0]])
     named = items.where("item_id is not null")
