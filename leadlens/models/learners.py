@@ -9,7 +9,9 @@ travel with the saved model, so scoring new rows never refits them.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark import StorageLevel
 
@@ -17,11 +19,13 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (GBTClassifier, LogisticRegression, NaiveBayes,
                                        RandomForestClassifier)
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadlens.session import checkpoint_dir
+from leadlens.models.boosting import Boosted, boost_together
+from leadlens.models.oversample import smote
 from leadlens.models.prep import KEY, balanced_weights, boost_weight, class_counts, exact_medians, mean_std
 
 SEED = 42
@@ -29,9 +33,9 @@ SEED = 42
 # Spark job over every partition, so partitions are sized to the data: tiny sets train
 # in one task, large ones spread over ceil(rows / this) tasks.
 ROWS_PER_PARTITION = 100_000
-# Trees remember the node each row has reached instead of walking down from the root, and split
-# as many nodes in one pass as fit into this memory.
-TREES = {"cacheNodeIds": True, "checkpointInterval": 10, "maxMemoryInMB": 1024}
+# Deep trees remember the node each row has reached instead of walking down from the root; all split as many
+# nodes in one pass as fit into this memory.
+TREES = {"checkpointInterval": 10, "maxMemoryInMB": 1024}
 
 
 @dataclass(frozen=True)
@@ -43,6 +47,7 @@ class Learner:
     params: dict = field(default_factory=dict)
     weights: str | None = None  # balanced, boost or None
     scaled: bool = False
+    oversample: bool = False  # synthetic rows of label 1, where these are rare
 
 
 # Hyperparameter presets (seed 42 throughout). Logistic C is the inverse regularization
@@ -77,6 +82,10 @@ PRESETS: dict[str, list[Learner]] = {
 }
 
 
+# Learners that compete for a version's scores. The firmographic ones are scaled and oversampled alike.
+CANDIDATES = PRESETS | {"v1": [replace(lrn, scaled=True, oversample=True) for lrn in PRESETS["v1"]]}
+
+
 def learner(preset: str, name: str) -> Learner:
     for lrn in PRESETS[preset]:
         if lrn.name == name:
@@ -112,7 +121,7 @@ def _estimator(lrn: Learner, n_weight: float):
                                   maxIter=p["maxIter"], standardization=False, tol=1e-8, **common)
     if lrn.algo == "forest":
         return RandomForestClassifier(numTrees=p["numTrees"], maxDepth=p["maxDepth"],
-                                      featureSubsetStrategy="sqrt", seed=SEED, **TREES, **common)
+                                      featureSubsetStrategy="sqrt", seed=SEED, cacheNodeIds=True, **TREES, **common)
     if lrn.algo == "gbt":
         return GBTClassifier(maxIter=p["maxIter"], stepSize=p["stepSize"], maxDepth=p["maxDepth"],
                              subsamplingRate=p.get("subsamplingRate", 1.0),
@@ -122,41 +131,75 @@ def _estimator(lrn: Learner, n_weight: float):
     raise ValueError(lrn.algo)
 
 
-def fit_scorer(train: DataFrame, features: list[str], label: str, lrn: Learner,
-               impute: str = "median") -> PipelineModel:
-    """Fit imputation, scaling, weights and the classifier on `train` only."""
-    counts = class_counts(train, label)
+class TrainingRows(NamedTuple):
+    """Rows ready to fit on, the stage that prepares others alike, and the rows per class."""
+
+    stage: SQLTransformer
+    rows: DataFrame
+    counts: dict[int, int]
+
+
+def prepare(train: DataFrame, features: list[str], label: str, lrn: Learner, impute: str = "median") -> TrainingRows:
+    """Impute, scale and, if the learner asks for it, oversample; all of it fitted on `train` only.
+
+    Learners of equal `scaled` and `oversample` can share the result.
+    """
     medians = exact_medians(train, features) if impute == "median" else None
     stats = None
     if lrn.scaled:
-        values = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c] if medians else 0.0)) for c in features}
-        stats = mean_std(train, values)
-    sql = prep_stage(features, medians, stats)
-    assembler = VectorAssembler(inputCols=[f"_x_{i}" for i in range(len(features))], outputCol="_features")
-    prepared = assembler.transform(sql.transform(train)).withColumn("_label", F.col(label).cast("double"))
-    n_weight = float(sum(counts.values()))
+        stats = mean_std(train, {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c] if medians else 0.0)) for c in features})
+    stage = prep_stage(features, medians, stats)
+    inputs = [f"_x_{i}" for i in range(len(features))]
+    key = [c for c in KEY if c in train.columns]
+    rows = stage.transform(train).select(*key, F.array(*inputs).alias("features"), F.col(label).cast("int").alias("label"))
+    if lrn.oversample:
+        rows = smote(rows)
+    # Learners that sample do so by partition and place, so rows are placed and ordered by what they hold: the
+    # fit then does not depend on how the rows came in. Synthetic rows have no key.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    counts = class_counts(rows, "label")
+    order, parts = [*key, "features"], max(1, math.ceil(sum(counts.values()) / ROWS_PER_PARTITION))
+    return TrainingRows(stage, rows.repartition(parts, *order).sortWithinPartitions(*order), counts)
+
+
+def row_weights(lrn: Learner, counts: dict[int, int]) -> tuple[float, float]:
+    """Weight of a row of label 0 and of label 1."""
     if lrn.weights == "balanced":
-        w = balanced_weights(counts)
-        prepared = prepared.withColumn("_weight", F.when(F.col("_label") == 1, F.lit(w[1] or 0.0))
-                                       .otherwise(F.lit(w[0] or 0.0)))
-    elif lrn.weights == "boost":
-        bw = boost_weight(counts)
-        prepared = prepared.withColumn("_weight", F.when(F.col("_label") == 1, F.lit(bw)).otherwise(F.lit(1.0)))
-        n_weight = counts.get(0, 0) + bw * counts.get(1, 0)
-    n_rows = sum(counts.values())
-    parts = max(1, math.ceil(n_rows / ROWS_PER_PARTITION))
-    # Learners that sample do so by partition and place, so rows are placed and ordered by their key: the
-    # fit then does not depend on how the rows came in.
-    key = [c for c in KEY if c in prepared.columns]
-    placed = prepared.repartition(parts, *key).sortWithinPartitions(*key) if key else prepared.repartition(parts)
-    train_set = placed.select("_features", "_label", *(["_weight"] if lrn.weights else []))
-    train_set = train_set.persist(StorageLevel.MEMORY_AND_DISK)
-    checkpoint_dir(train.sparkSession)  # boosting cuts its lineage there every few rounds
+        balanced = balanced_weights(counts)
+        return balanced[0] or 0.0, balanced[1] or 0.0
+    return 1.0, boost_weight(counts) if lrn.weights == "boost" else 1.0
+
+
+def fit_prepared(ready: TrainingRows, lrn: Learner) -> PipelineModel:
+    """Fit the classifier on prepared rows."""
+    zero, one = row_weights(lrn, ready.counts)
+    train_set = ready.rows.select(array_to_vector("features").alias("_features"), F.col("label").cast("double").alias("_label"),
+                                  F.when(F.col("label") == 1, F.lit(one)).otherwise(F.lit(zero)).alias("_weight")).persist(StorageLevel.MEMORY_AND_DISK)
+    checkpoint_dir(train_set.sparkSession)  # boosting cuts its lineage there every few rounds
     try:
-        model = _estimator(lrn, n_weight).fit(train_set)
+        model = _estimator(lrn, ready.counts.get(0, 0) * zero + ready.counts.get(1, 0) * one).fit(train_set)
     finally:
         train_set.unpersist()
-    return PipelineModel(stages=[sql, assembler, model])
+    inputs = [f"_x_{i}" for i in range(model.numFeatures)]
+    return PipelineModel(stages=[ready.stage, VectorAssembler(inputCols=inputs, outputCol="_features"), model])
+
+
+def fit_scorer(train: DataFrame, features: list[str], label: str, lrn: Learner, impute: str = "median") -> PipelineModel:
+    """Fit imputation, scaling, weights and the classifier on `train` only."""
+    return fit_prepared(prepare(train, features, label, lrn, impute), lrn)
+
+
+def boosted_folds(ready: dict[int, TrainingRows], learners: list[Learner], folded: DataFrame, width: int) -> DataFrame:
+    """Fit boosted learners on the prepared training rows of all folds together: (model, group, p, y) for the rows of each `fold`."""
+    models = [Boosted(lrn.name, lrn.params["maxIter"], lrn.params["stepSize"], lrn.params["maxDepth"], {k: row_weights(lrn, r.counts) for k, r in ready.items()},
+                      lrn.params.get("subsamplingRate", 1.0), float(lrn.params.get("featureSubsetStrategy", 1.0))) for lrn in learners]
+    inputs = F.array(*[f"_x_{i}" for i in range(width)]).alias("features")
+    parts = []
+    for k, fold in ready.items():
+        held = fold.stage.transform(folded.filter(F.col("fold") == k)).select(*KEY, inputs, F.col("label").cast("int").alias("label"), F.lit(False).alias("train"))
+        rows = fold.rows.select(*KEY, "features", "label", F.lit(True).alias("train")).unionAll(held)
+        parts.append(rows.select(F.lit(k).alias("group"), "features", "label", "train", F.xxhash64(*KEY, "features").alias("seed")))
+    return boost_together(reduce(DataFrame.unionAll, parts), models)
 
 
 def positive_probability(model: PipelineModel, df: DataFrame, out: str = "probability") -> DataFrame:

@@ -23,6 +23,7 @@ from leadlens.models import explain as EX
 from leadlens.models import learners as L
 from leadlens.models import prep as PR
 from leadlens.models import unsupervised as U
+from leadlens.models.oversample import smote
 from leadlens.operators import features as FT
 from leadlens.operators import metrics as M
 from leadlens.plans.pipeline import feature_table, flat_leads, unenriched_features
@@ -70,6 +71,15 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     return PR.stratified_split(feats, "label").select(*KEY, "label", "part")
 
 
+def smote_oversample(spark: SparkSession, root: str) -> DataFrame:
+    """Scaled firmographic features of all leads, with synthetic converted leads until both classes are equal in number."""
+    feats = feature_table(spark, root)
+    names = FT.feature_names(feats, "v1")
+    feats = materialize(feats.select(*KEY, *names, F.col("converted").cast("int").alias("label")))
+    scaled, _ = PR.z_array(feats, names, medians=PR.exact_medians(feats, names), out="features")
+    return smote(scaled)
+
+
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
     # Key and label are the flat leads' own: no enrichment is needed.
     feats = flat_leads(spark, root).select(*KEY, F.col("converted").alias("label"))
@@ -146,12 +156,16 @@ def _fit_all(data: DataFrame, names: list[str], preset: str, one_class_auc: floa
 
     Returns the fitted models and a small table of hold-out metrics (one row per model).
     """
-    learners = L.PRESETS[preset]
+    learners = L.CANDIDATES[preset]
+
+    train = data.filter(F.col("part") == "train")
+    kinds = {(lrn.scaled, lrn.oversample): lrn for lrn in learners}
+    ready = dict(zip(kinds, _pool(lambda lrn: L.prepare(train, names, "label", lrn), kinds.values())))
 
     def run(lrn):
-        model, scored = _fit_and_score(data, names, lrn)
-        test = scored.filter(F.col("part") == "test").select(F.col("probability").alias("p"),
-                                                             F.col("label").alias("y"))
+        model = L.fit_prepared(ready[lrn.scaled, lrn.oversample], lrn)
+        test = L.positive_probability(model, data.filter(F.col("part") == "test")).select(
+            F.col("probability").alias("p"), F.col("label").alias("y"))
         test = _persist(test)
         try:
             return model, _metrics_row(test, one_class_auc, one_class_ap_prevalence)
@@ -176,22 +190,33 @@ def _pick_best(metrics: DataFrame, preset: str, by: str) -> str:
 
 def _cv_scores(data: DataFrame, names: list[str], preset: str, folds: int = 5,
                one_class: float = 0.0) -> DataFrame:
-    """Per model and fold: ROC-AUC of a model fitted on the other folds."""
+    """Per model and fold: ROC-AUC of a model fitted on the other folds.
+
+    Imputation, scaling and oversampling are fitted once for each fold and kind of learner. All boosted models of all folds
+    are fitted together, beside the others, and all predictions are rated in one pass.
+    """
     folded = _persist(PR.stratified_folds(data.drop("part"), "label", k=folds))
-    # Boosting takes by far the longest: it starts first, so that no core waits for it at the end.
-    longest_first = sorted(L.PRESETS[preset], key=lambda lrn: -lrn.params.get("maxIter", 0) * (lrn.algo == "gbt"))
-    tasks = [(lrn, k) for lrn in longest_first for k in range(folds)]
+    kinds = {(lrn.scaled, lrn.oversample): lrn for lrn in L.CANDIDATES[preset]}
+    tasks = [(kind, k) for kind in kinds for k in range(folds)]
+    ready = dict(zip(tasks, _pool(lambda t: L.prepare(folded.filter(F.col("fold") != t[1]), names, "label", kinds[t[0]]), tasks)))
 
-    def run(task):
+    def scored(task):
         lrn, k = task
-        model = L.fit_scorer(folded.filter(F.col("fold") != k), names, "label", lrn)
-        held = L.positive_probability(model, folded.filter(F.col("fold") == k)) \
-            .select(F.col("probability").alias("p"), F.col("label").alias("y"))
-        return lrn.name, k, M.roc_auc(held, [], one_class=one_class).first()["roc_auc"]
-
-    rows = _pool(run, tasks)
+        held = L.positive_probability(L.fit_prepared(ready[(lrn.scaled, lrn.oversample), k], lrn), folded.filter(F.col("fold") == k))
+        return materialize(held.select(F.lit(lrn.name).alias("model"), F.lit(k).alias("fold"), F.col("probability").alias("p"), F.col("label").alias("y")))
+
+    def boosted(kind):
+        parts = {k: ready[kind, k] for k in range(folds)}
+        learners = [lrn for lrn in L.CANDIDATES[preset] if lrn.algo == "gbt" and (lrn.scaled, lrn.oversample) == kind]
+        return L.boosted_folds(parts, learners, folded, len(names)).withColumnRenamed("group", "fold")
+
+    with ThreadPoolExecutor(max_workers=2) as beside:
+        together = [beside.submit(boosted, kind) for kind in kinds if any(lrn.algo == "gbt" and (lrn.scaled, lrn.oversample) == kind for lrn in L.CANDIDATES[preset])]
+        single = _pool(scored, [(lrn, k) for lrn in L.CANDIDATES[preset] if lrn.algo != "gbt" for k in range(folds)])
+        held = reduce(DataFrame.unionByName, single + [t.result() for t in together])
+    rated = materialize(M.roc_auc(held, ["model", "fold"], one_class=one_class).select("model", "fold", "roc_auc"))
     folded.unpersist()
-    return data.sparkSession.createDataFrame(rows, "model string, fold int, roc_auc double")
+    return rated
 
 
 def _cv_table(per_fold: DataFrame) -> DataFrame:
