@@ -2,9 +2,10 @@
 
 A text is described by all its words, and besides by telling terms: words and first letters of words that
 labelled examples tie to toxic texts. First letters also catch inflected and compound abuse. The telling terms weigh
-more than the other words together, so that a few of them count in a long text too. Each text is compared with all
-examples: by a matrix product for the words that many of them hold, and by an inverted index for the others. The
-votes of the nearest ones, weighted by distance and calibrated on the examples themselves, give the score; the
+more than the other words together, so that a few of them count in a long text too. Neighbours are found exactly with a
+block-max index: examples of similar vocabulary form a block. Rare terms are looked up in an inverted index over all
+blocks; terms that are common in a block are compared only if their largest weights there could still lift one of its examples
+among the nearest. The votes of the nearest ones, weighted by distance and calibrated on the examples themselves, give the score; the
 examples are the evidence for it.
 """
 
@@ -24,13 +25,17 @@ from pyspark.sql import functions as F
 from leadlens.llm.decontaminate import words_of
 from leadlens.sources.tables import read_table
 
-#: Labelled documents to learn from at most, and the telling terms they may yield.
-EXAMPLES, TERMS = 20_000, 4096
+#: Labelled documents to learn from at most.
+EXAMPLES = 20_000
 #: Length of the telling terms' part of a vector; that of all words has length 1.
 TELLING = 8.0
-#: Examples that vote, and texts compared with all examples at once.
+#: Examples that vote, and texts compared with the examples at once.
 NEIGHBOURS, BATCH = 15, 64
+#: Blocks of examples at most, and the share of a block's examples that hold its common terms at least.
+BLOCKS, COMMON = 8, 1 / 8
 PREFIXES = (4, 5)
+#: An example's place and its weight for a term.
+POSTING = np.dtype([("place", np.int32), ("weight", np.float32)])
 #: Term counts that are added up together.
 COUNTS = 1 << 16
 
@@ -44,6 +49,29 @@ def word_hashes(words: Counter[bytes] | set[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+class Block(NamedTuple):
+    """Examples of similar vocabulary (a range of places) and their weights for the terms that are common among them."""
+
+    start: int
+    end: int
+    column: np.ndarray
+    weights: np.ndarray
+    peaks: np.ndarray
+
+
+def similar(vectors: np.ndarray, count: int, rounds: int = 5) -> np.ndarray:
+    """Group unit vectors (rows) by the nearest of `count` centres that start far apart and move to their means."""
+    centres = vectors[:1]
+    while len(centres) < count:
+        nearest = (vectors @ centres.T).max(1)
+        centres = np.vstack([centres, vectors[nearest.argmin()]])
+    for _ in range(rounds):
+        group = (vectors @ centres.T).argmax(1)
+        sums = np.stack([vectors[group == g].sum(0) for g in range(count)])
+        centres = sums / np.maximum(np.linalg.norm(sums, axis=1), 1e-12)[:, None]
+    return (vectors @ centres.T).argmax(1)
+
+
 class ToxicExamples:
     """Labelled examples as sparse unit vectors over telling terms and all words, ready for exact neighbour search.
 
@@ -53,24 +81,30 @@ class ToxicExamples:
 
     def __init__(self, telling: list[bytes], idf: np.ndarray, words: np.ndarray = np.empty(0, np.uint64), unseen: float = 1.0):
         self.number = {t: i for i, t in enumerate(telling)}
-        self.idf, self.words, self.known = np.append(idf, unseen), words, {}  # number -1 stands for unseen words
+        self.idf, self.words = np.append(idf, unseen), words  # number -1 stands for unseen words
+        self.known: dict[bytes, int] = {}  # numbers of words met before, and the telling terms of those that have any
+        self.telling: dict[bytes, tuple[int, ...]] = {}
         self.packed: list[tuple[int, int, bytes, bytes]] = []  # examples that the first vote indexes, in its own process
 
     def counts(self, text: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Telling terms and how often they occur, then the same for all words (-1: in no example)."""
         words, telling = Counter(words_of(text)), Counter()
-        for word, n in words.items():
-            if word not in self.known:
-                if len(self.known) > 200_000:  # only saves work; words are looked up again
-                    self.known.clear()
-                self.known[word] = tuple(self.number[t] for t in terms_of(word) if t in self.number)
-            for term in self.known[word]:
-                telling[term] += n
-        hashes = word_hashes(words)
-        at = np.searchsorted(self.words, hashes)
-        found = np.searchsorted(self.words, hashes, "right") > at
+        new = [w for w in words if w not in self.known]
+        if new:
+            if len(self.known) > 200_000:  # only saves work; words are looked up again
+                self.known, new = {}, list(words)
+            hashes = word_hashes(new)
+            at = np.searchsorted(self.words, hashes)
+            found = self.words[np.minimum(at, len(self.words) - 1)] == hashes if len(self.words) else np.zeros(len(new), bool)
+            self.known.update(zip(new, np.where(found, at + len(self.number), -1).tolist()))
+            for word in new:
+                if word not in self.telling and (terms := terms_of(word) & self.number.keys()):
+                    self.telling[word] = tuple(self.number[t] for t in terms)
+        for word in words.keys() & self.telling.keys():
+            for term in self.telling[word]:
+                telling[term] += words[word]
         return (np.fromiter(telling, np.int64, len(telling)), np.fromiter(telling.values(), float, len(telling)),
-                np.where(found, at + len(self.number), -1), np.fromiter(words.values(), float, len(words)))
+                np.fromiter(map(self.known.__getitem__, words), np.int64, len(words)), np.fromiter(words.values(), float, len(words)))
 
     def vector(self, text: str | None) -> tuple[np.ndarray, np.ndarray]:
         """The text's terms and their TF-IDF weights; of unit length together with the words in no example."""
@@ -94,39 +128,81 @@ class ToxicExamples:
         self.ids, self.labels = np.array([e[0] for e in rows], np.int64), np.array([e[1] for e in rows], float)
         if not rows:
             return
-        terms, weights = np.concatenate([e[2] for e in rows]), np.concatenate([e[3] for e in rows]).astype(np.float32)
-        holders = np.repeat(np.arange(len(rows), dtype=np.int32), [len(e[2]) for e in rows])
-        held = np.bincount(terms, minlength=len(self.idf))
-        common = np.flatnonzero(held > len(rows) / 8)
-        self.column = np.full(len(held), -1, np.int32)
-        self.column[common] = np.arange(len(common))
-        dense = self.column[terms] >= 0
-        self.matrix = np.zeros((len(common), len(rows)))
-        self.matrix[self.column[terms[dense]], holders[dense]] = weights[dense]
-        held[common] = 0
+        # Blocks: grouped by the words that most examples hold.
+        held = np.zeros(len(self.idf), np.int64)
+        for _, _, terms, _ in rows:
+            held[np.asarray(terms)] += 1
+        axis = np.full(len(held), -1, np.int16)
+        frequent = np.argsort(-held, kind="stable")[:256]
+        axis[frequent] = np.arange(len(frequent))
+        shape = np.zeros((len(rows), len(frequent)), np.float32)
+        for k, (_, _, terms, weights) in enumerate(rows):
+            on = axis[np.asarray(terms)]
+            shape[k, on[on >= 0]] = np.asarray(weights)[on >= 0]
+        shape /= np.maximum(np.linalg.norm(shape, axis=1), 1e-12)[:, None]
+        group = similar(shape, min(BLOCKS, len(rows)))
+        order = np.argsort(group, kind="stable")
+        rows, group = [rows[k] for k in order], group[order]
+        self.ids, self.labels = self.ids[order], self.labels[order]
+
+        self.blocks: list[Block] = []
+        for start, end in zip(edges := np.flatnonzero(np.diff(group, prepend=-1)).tolist(), [*edges[1:], len(rows)]):
+            inside = np.zeros(len(held), np.int32)
+            for _, _, terms, _ in rows[start:end]:
+                inside[np.asarray(terms)] += 1
+            common = np.flatnonzero(inside > COMMON * (end - start))
+            column = np.full(len(held), -1, np.int16 if len(common) < 1 << 15 else np.int32)
+            column[common] = np.arange(len(common))
+            held[common] -= inside[common]
+            dense = np.zeros((len(common), end - start))
+            for k, (_, _, terms, weights) in enumerate(rows[start:end]):
+                at = column[np.asarray(terms)]
+                dense[at[at >= 0], k] = np.asarray(weights)[at >= 0]
+            self.blocks.append(Block(start, end, column, dense, dense.max(1, initial=0)))
+        # The other terms: postings by term, filled in example by example.
         self.starts = np.concatenate([[0], np.cumsum(held)])
-        order = np.flatnonzero(~dense)[np.argsort(terms[~dense], kind="stable")]
-        self.holders, self.weights = holders[order], weights[order]
-
-    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
-        """Cosine of each vector with each example."""
-        dense, rest = np.zeros((len(vectors), len(self.matrix))), []
+        postings, free = np.zeros(self.starts[-1], POSTING), self.starts[:-1].copy()
+        for block in self.blocks:
+            for k in range(block.start, block.end):
+                terms = np.asarray(rows[k][2])
+                rare = block.column[terms] < 0
+                at = free[terms[rare]]
+                postings["place"][at], postings["weight"][at] = k, np.asarray(rows[k][3])[rare]
+                free[terms[rare]] += 1
+        self.postings = postings.view(np.int64)  # plain numbers are joined much faster
+
+    def cosines(self, vectors: list[tuple[np.ndarray, np.ndarray]], count: int) -> np.ndarray:
+        """Cosine of each vector with each example; lower for some of those that are not among its `count` nearest."""
+        found = np.zeros((len(vectors), len(self.ids)))
         for i, (terms, weights) in enumerate(vectors):
-            column = self.column[terms]
-            dense[i, column[column >= 0]] = weights[column >= 0]
-            rest.append((terms[column < 0], weights[column < 0]))
-        found = dense @ self.matrix
-        for i, (terms, weights) in enumerate(rest):
-            if len(terms):
-                start, end = self.starts[terms], self.starts[terms + 1]
-                parts = [slice(a, b) for a, b in zip(start.tolist(), end.tolist())]
-                held = np.concatenate([self.weights[p] for p in parts]) * np.repeat(weights, end - start)
-                found[i] += np.bincount(np.concatenate([self.holders[p] for p in parts]), held, len(self.ids))
+            start, end = self.starts[terms], self.starts[terms + 1]
+            some = end > start
+            parts = [slice(a, b) for a, b in zip(start[some].tolist(), end[some].tolist())]
+            if parts:
+                held = np.concatenate([self.postings[p] for p in parts]).view(POSTING)
+                found[i] = np.bincount(held["place"], held["weight"] * np.repeat(weights[some], (end - start)[some]), len(self.ids))
+        asked = []
+        for block in self.blocks:
+            query = np.zeros((len(vectors), len(block.peaks)))
+            for i, (terms, weights) in enumerate(vectors):
+                column = block.column[terms]
+                query[i, column[column >= 0]] = weights[column >= 0]
+            asked.append(query)
+        bounds = np.stack([q @ b.peaks + found[:, b.start: b.end].max(1) for q, b in zip(asked, self.blocks)], 1)
+        least = np.zeros(len(vectors))
+        for turn in range(2):  # first the most promising block of each vector, then all others that can still matter
+            first = np.arange(len(self.blocks)) == bounds.argmax(1)[:, None]
+            for k, (query, block) in enumerate(zip(asked, self.blocks)):
+                now = np.flatnonzero(~first[:, k] & (bounds[:, k] >= least - 1e-9) if turn else first[:, k])
+                if len(now):
+                    found[now, block.start: block.end] += query[now] @ block.weights
+                    if not turn and block.end - block.start > count:
+                        least[now] = np.partition(found[now, block.start: block.end], -count, axis=1)[:, -count]
         return found
 
     def nearest(self, terms: tuple[int, ...] | np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The `count` examples of largest cosine, exactly; ties go to earlier examples."""
-        return largest(self.cosines([(np.asarray(terms), weights)])[0], count)
+        """The `count` examples of largest cosine, exactly; ties go to smaller ids."""
+        return largest(self.cosines([(np.asarray(terms), weights)], count)[0], count, self.ids)
 
     def votes(self, texts: list[str | None], own: list[int] | None = None) -> Iterator[tuple[float, list[int]] | None]:
         """Share of toxic neighbours weighted by nearness, drawn to the overall rate, and their ids.
@@ -138,12 +214,13 @@ class ToxicExamples:
             self.packed = []
         for start in range(0, len(texts), BATCH):
             vectors = [self.vector(t) if t else None for t in texts[start: start + BATCH]]
-            cosines = iter(self.cosines([v for v in vectors if v and len(v[0])]) if len(self.ids) else ())
+            known = [v for v in vectors if v and len(v[0])]
+            cosines = iter(self.cosines(known, NEIGHBOURS + bool(own)) if len(self.ids) and known else ())
             for i, vector in enumerate(vectors, start):
                 if not vector or not len(vector[0]) or not len(self.ids):
                     yield None
                     continue
-                near, cosine = largest(next(cosines), NEIGHBOURS + bool(own))
+                near, cosine = largest(next(cosines), NEIGHBOURS + bool(own), self.ids)
                 if own:
                     other = self.ids[near] != own[i]
                     near, cosine = near[other][:NEIGHBOURS], cosine[other][:NEIGHBOURS]
@@ -159,11 +236,11 @@ class Learned(NamedTuple):
     clean: int
 
 
-def largest(scores: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Places and values of the `count` largest scores above 0; ties go to earlier places."""
+def largest(scores: np.ndarray, count: int, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and values of the `count` largest scores above 0; ties go to smaller ids."""
     least = np.partition(scores, -count)[-count] - 1e-9 if len(scores) > count else 0
     at = np.flatnonzero((scores >= least) & (scores > 0))
-    at = at[np.lexsort((at, -np.round(scores[at], 12)))[:count]]
+    at = at[np.lexsort((ids[at], -np.round(scores[at], 12)))[:count]]
     return at, scores[at]
 
 
@@ -213,8 +290,8 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Learned:
     of_text = term_counts(lambda text: set().union(*map(terms_of, set(words_of(text)))))
     terms = (texts.mapInPandas(of_text, "term binary, n long, toxic long").groupBy("term")
              .agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
-             .where((F.col("n") >= 5) & (least >= F.least(3 * rate, (1 + rate) / 2))).orderBy(F.desc("toxic"), "term").limit(TERMS))
-    telling = [bytes(r.term) for r in terms.collect()]
+             .where((F.col("n") >= 5) & (least >= F.least(3 * rate, (1 + rate) / 2))).orderBy(F.desc("toxic"), "term"))
+    telling = [bytes(r.term) for r in terms.collect()]  # each in 5 examples at least, of which there are EXAMPLES at most
 
     def distinct_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
