@@ -59,14 +59,20 @@ def read_turns(formatted: str) -> list[Turn]:
     return turns
 
 
+def unused(turns: list[Turn]) -> str:
+    """A character for private use that occurs in none of the turns."""
+    held = set().union(*(role + text for role, text in turns)) if any(PROBE in role or PROBE in text for role, text in turns) else ()
+    return next(c for c in map(chr, (*range(ord(PROBE), 0xF900), *range(0xF0000, 0x10FFFE))) if c not in held)
+
+
 def text_spans(template: Template, turns: list[Turn]) -> list[tuple[int, int]] | None:
     """Where each turn's text stands in the output, or None if the template rewrites history."""
-    before, spans = template([]), []
+    before, spans, mark = template([]), [], unused(turns)
     for k, (role, _) in enumerate(turns, 1):
-        now, probe = template(turns[:k]), template([*turns[: k - 1], (role, PROBE)])
-        if not now.startswith(before) or not probe.startswith(before) or probe.count(PROBE, len(before)) != 1:
+        now, probe = template(turns[:k]), template([*turns[: k - 1], (role, mark)])
+        if not now.startswith(before) or not probe.startswith(before) or probe.count(mark, len(before)) != 1:
             return None
-        start = probe.index(PROBE, len(before))
+        start = probe.index(mark, len(before))
         spans.append((start, len(now) - (len(probe) - start - 1)))
         before = now
     return spans

@@ -8,6 +8,7 @@ product of the leading parts plus the product of the remaining lengths bounds th
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -82,14 +83,20 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> Da
 
     Returns vec_id, n_links (other vectors linked directly), component_id (smallest vec_id reachable) and
     kept (vec_id is that smallest one). Equal vectors are compared once, however many there are. Vectors that
-    are null or zero, hold null or non-finite components, or have another length than most, link with
-    nothing. Null ids are ignored in the minimum. Tasks return counts and a forest of links, never all pairs.
+    are null or zero, or hold null or non-finite components, link with nothing; the others link with vectors
+    of their own length only. Null ids are ignored in the minimum. Tasks return counts and a forest of links, never all pairs.
     """
     rows = vectors.select("vec_id", F.when(usable(F.col("embedding")), F.col("embedding")).alias("vector"))
-    widths = rows.where("vector is not null").groupBy(F.size("vector").alias("width")).count()
-    usual = widths.orderBy(F.desc("count"), "width").first()
-    width = usual.width if usual else 0
-    rows = rows.withColumn("node", F.when(F.size("vector") == width, F.xxhash64("vector")))
+    rows = rows.withColumn("node", F.when(F.col("vector").isNotNull(), F.xxhash64("vector")))
+    widths = [r.width for r in rows.where("node is not null").select(F.size("vector").alias("width")).distinct().collect()]  # one for each model that made vectors
+    named = reduce(DataFrame.unionAll, [linked_vectors(rows.where(F.size("vector") == width), width, least_cosine) for width in widths or [0]])
+    return (rows.join(named, "node", "left")
+            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"))
+            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+
+
+def linked_vectors(rows: DataFrame, width: int, least_cosine: float) -> DataFrame:
+    """Links and component of each distinct vector (node) among usable vectors of one length."""
     classes = materialize(rows.where("node is not null").groupBy("node").agg(F.first("vector").alias("vector"), F.count(F.lit(1)).alias("copies"), F.min("vec_id").alias("first_id")))
     tiles = classes.count() // TILE + 1
     axes = principal_axes(classes, width) if width else np.zeros((0, 0))
@@ -133,10 +140,7 @@ def near_duplicate_vectors(vectors: DataFrame, least_cosine: float = 0.95) -> Da
     named = (classes.select("node", "copies", "first_id").join(counts, "node", "left").join(groups, "node", "left")
              .withColumn("component", F.coalesce("component", "node")))
     first = named.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    named = named.join(first, "component").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
-    return (rows.join(named, "node", "left")
-            .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.when(F.col("node").isNull(), F.col("vec_id")).otherwise(F.col("component_id")).alias("component_id"))
-            .withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id"))))
+    return named.join(first, "component").select("node", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id")
 
 
 def embedding_duplicates(spark: SparkSession, root: str) -> DataFrame:

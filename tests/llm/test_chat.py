@@ -27,6 +27,12 @@ def test_rewritten_history_is_detected():
     assert chat.text_spans(lambda turns: "BOS" + "".join(f"({r}){t}" for r, t in turns), [("u", "x"), ("a", "yz")]) == [(6, 7), (10, 12)]
 
 
+def test_private_characters_in_turns_do_not_hide_texts():
+    turns = [("us\ue000er", "x\ue001"), ("assistant", "\ue000\ue002")]  # made up: such characters are rare in chats
+    out = chat.marked_turns(turns)
+    assert [out[a:b] for a, b in chat.text_spans(chat.marked_turns, turns)] == [text for _, text in turns]
+
+
 def test_conversations_as_a_table(spark):
     rows = [(1, 1, "assistant", "b</s>"), (1, 0, "user", "a"), (1, 2, "assistant", None), (2, None, None, None), (None, 0, "user", "x"), (1, 1, "assistant", "b</s>")]
     table = spark.createDataFrame([(*r, 0) for r in rows], "conv_id long, turn long, role string, text string, formatted int")

@@ -110,3 +110,10 @@ def test_vector_groups_match_brute_force(spark):
     assert all(found[i].n_links == sum(i in pair for pair in near) for i in expected)
     assert all(found[i].n_links == 0 and found[i].component_id == i and found[i].kept for i, _ in odd)
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_vectors_of_each_length_are_linked(spark):
+    rows = [(k, [1.0, k / 10, 0.5]) for k in range(6)] + [(10, [3.0, 4.0]), (11, [6.0, 8.0]), (12, [4.0, -3.0])]
+    found = {r.vec_id: r for r in near_duplicate_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<float>")).collect()}
+    assert (found[10].n_links, found[11].n_links, found[12].n_links) == (1, 1, 0)
+    assert (found[11].component_id, found[12].component_id, found[1].component_id) == (10, 12, 0)
