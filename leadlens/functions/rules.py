@@ -249,10 +249,15 @@ def _literal_map(mapping: dict) -> Column:
     return F.create_map(*kv)
 
 
+def plain_headcount(numeric) -> Column:
+    """Headcount from a plain number in (0, 1e6), which may hold commas."""
+    v = plain_number(F.regexp_replace(col(numeric), ",", ""))
+    return F.when((v > 0) & (v < 1_000_000), v)
+
+
 def company_size(numeric, size_range, preset: str = "base") -> Column:
     """Headcount: plain number in (0, 1e6), else the range lookup, else the range's first number."""
-    v = plain_number(F.regexp_replace(col(numeric), ",", ""))
-    direct = F.when((v > 0) & (v < 1_000_000), v)
+    direct = plain_headcount(numeric)
     key = F.lower(strip_ws(size_range))
     mapped = F.element_at(_literal_map({k.lower(): float(m) for k, m in SIZE_RANGES[preset].items()}), key)
     return F.coalesce(direct, mapped, first_number(size_range)).cast("double")

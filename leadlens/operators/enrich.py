@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from leadlens.functions.text import company_key, plain_number
 from leadlens.operators.consolidate import LEAD_COLUMN_NAMES, sheet_rank
+from leadlens.operators.spread import ROWS_PER_TASK, join_spread
 
 ENRICH_FIELDS = ["industry", "company_size_numeric", "region"]
 CACHE_COLUMNS = ["company_key", "found", "industry", "company_size_numeric", "region", "source"]
@@ -175,20 +176,19 @@ def _usable(v: Column) -> Column:
     return v.isNotNull() & (t != "") & F.coalesce(num != 0, F.lit(True))
 
 
-def fill_missing_fields(leads: DataFrame, snapshot: DataFrame) -> DataFrame:
+def fill_missing_fields(leads: DataFrame, snapshot: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Leads with empty industry, headcount or region filled from their key's record.
 
     Returns the lead columns plus `record_source` (for leads that looked one up) and `fields_filled`
     (null when nothing was filled). Every lead is kept exactly once: the snapshot holds one row per key.
+    Leads of a company with more than `rows_per_task` incomplete ones are filled by several tasks.
     """
     rec = snapshot.filter(F.col("found")).select(
         "company_key", *[F.col(c).alias(f"rec_{c}") for c in ENRICH_FIELDS], F.col("source").alias("rec_source"))
-    # Only incomplete leads with a key look up a record. The others get keys that match nothing and spread
-    # over all partitions, where a common null key would gather in one.
-    lookup = F.when(F.col("company_key").isNotNull() & needs_enrichment(), F.col("company_key")) \
-        .otherwise(F.concat(F.lit("#"), F.xxhash64("src_file", "line_no")))
-    joined = with_company_key(leads).withColumn("lookup_key", lookup) \
-        .join(rec.withColumnRenamed("company_key", "lookup_key"), "lookup_key", "left")
+    # Only incomplete leads with a key look up a record.
+    lookup = F.when(needs_enrichment(), F.col("company_key"))
+    joined = join_spread(with_company_key(leads).withColumn("lookup_key", lookup), rec.withColumnRenamed("company_key", "lookup_key"),
+                         "lookup_key", ["src_file", "line_no"], rows_per_task)
     filled = {c: F.col(c).isNull() & _usable(F.col(f"rec_{c}")) for c in ENRICH_FIELDS}
     out = joined.select(
         *[F.when(filled[c], F.col(f"rec_{c}")).otherwise(F.col(c)).alias(c) if c in ENRICH_FIELDS

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadlens.operators import cell_audit
 from leadlens.operators import consolidate as C
 from leadlens.plans.pipeline import flat_leads
 from leadlens.sources import sheets
+from leadlens.sources.lead_files import read_lead_files
 from leadlens.sources.sinks import write_stage_table
 
 
@@ -58,6 +60,26 @@ def run_consolidation(spark: SparkSession, root: str, out_dir: str) -> dict[str,
     return {"flat_leads": flat, "ingest_summary": summary}
 
 
+def unreadable_cells(spark: SparkSession, root: str) -> DataFrame:
+    """How many typed cells of each sheet and field cannot be read, and the text most often found there."""
+    return cell_audit.unreadable_cells(flat_leads(spark, root))
+
+
+def run_cell_audit(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the counts, and every unreadable cell with its place in the sheets."""
+    leads = flat_leads(spark, root)
+    cells = cell_audit.typed_cells(leads).where("not readable").select("src_file", "line_no", "field", "text")
+    return {"summary": write_stage_table(cell_audit.unreadable_cells(leads), f"{out_dir}/unreadable_summary"),
+            "cells": write_stage_table(cells, f"{out_dir}/unreadable_cells")}
+
+
+def run_lead_files(spark: SparkSession, path: str, out_dir: str) -> dict[str, str]:
+    """Store the leads of a folder of CSV files, and their bad records as raw text."""
+    files = read_lead_files(spark, path)
+    return {"flat_leads": write_stage_table(files.leads, f"{out_dir}/flat_leads"),
+            "bad_records": write_stage_table(files.bad_records, f"{out_dir}/bad_records")}
+
+
 def funnel_breakdown(spark: SparkSession, root: str) -> DataFrame:
     from leadlens.operators.cohorts import funnel_breakdown as fb
     return fb(flat_leads(spark, root))

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from leadlens.operators import churn, cohorts, consolidate, enrich, features, metrics
+from leadlens.operators import cell_audit, churn, cohorts, consolidate, customers, drift, enrich, features, metrics
 from leadlens.sources import sheets, sinks
 
 NOW = dt.datetime(2025, 1, 1)
@@ -84,6 +84,75 @@ def test_enrichment_of_incomplete_leads(spark):
     assert tuple(enrich.enrichment_summary(filled, cache).first()) == (1, 1, 2, 6)
 
 
+def test_one_company_with_half_of_the_incomplete_leads(spark):
+    leads = flat(spark, *[{"company": "Hot Ltd"}] * 200, *[{"company": f"Firm {i % 50}"} for i in range(190)], *[{"company": None}] * 10).repartition(4)
+    cache = spark.createDataFrame([(k, True, f"of {k}", "7", "Spain", "firmo_api") for k in ("hot", "firm 1", "firm 2", "nobody")], ", ".join(
+        f"{c} {'boolean' if c == 'found' else 'string'}" for c in enrich.CACHE_COLUMNS))
+    filled = enrich.fill_missing_fields(leads, cache, rows_per_task=10)
+    got = {r.line_no: (r.company, r.industry, r.fields_filled) for r in filled.collect()}
+    assert filled.count() == len(got) == 400
+    for company, industry, fields in got.values():
+        known = {"Hot Ltd": "of hot", "Firm 1": "of firm 1", "Firm 2": "of firm 2"}.get(company)
+        assert (industry, fields) == (known, known and "industry, company_size_numeric, region")
+    assert got == {r.line_no: (r.company, r.industry, r.fields_filled) for r in enrich.fill_missing_fields(leads, cache).collect()}
+    # Dealt to 20 pieces, the hot company's leads meet in no single task.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    spark.conf.set("spark.sql.adaptive.enabled", False)
+    try:
+        tasks = enrich.fill_missing_fields(leads, cache, rows_per_task=10).where("company = 'Hot Ltd'").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    assert len(tasks) >= 5 and max(r["count"] for r in tasks) < 100
+
+
+def test_revenue_kept_and_lost(spark):
+    def paid(company, old, new, **other):
+        return {"sheet_origin": "pay_user", "company": company, "payment_value_2023": old, "payment_value_2024": new} | other
+
+    leads = flat(spark, paid("Grown", "100", "$1,00.50", industry="Banking"), paid("Grown Inc", None, "50", industry="Biotech"),
+                 paid("Fewer", "80", "20"), paid("Gone", "30", None), paid("New", None, "7"), paid("Odd", "TBD", "5"), paid("Zero", "0", None),
+                 paid(None, "1", "1"), {"company": "Lead", "payment_value_2024": "9"})
+    rows = {(r.dimension, r.segment): r for r in customers.revenue_retention(features.build_feature_table(leads)).collect()}
+    assert tuple(rows["total", "all"])[2:] == (4, 210.0, 7.0, 50.5, 60.0, 30.0, 177.5, pytest.approx(170.5 / 210))
+    assert rows["industry", "finance"].customers == 1  # one row each: the first name wins
+    assert ("industry", "tech") not in rows and rows["size", "unknown"].customers == 4
+    for r in rows.values():
+        assert r.revenue_2023 + r.new + r.expansion - r.contraction - r.lost == pytest.approx(r.revenue_2024)
+
+
+def test_days_until_companies_close(spark):
+    def lead(company, first, origin="inbound", **other):
+        return {"company": company, "first_contact_date": first, "sheet_origin": origin, "outcome_class": "in_progress"} | other
+
+    leads = flat(spark, lead("a", "2026-01-01", company_size_numeric="5"), lead("a", "2026-01-11", "pay_user"), lead("b", "2026-01-01"), lead("b", "2026-01-21", "pay_user"),
+                 lead("open", "2026-04-07"), lead("later", "2026-05-01"), lead("before", "2026-01-05"), lead("before", "2026-01-01", "pay_user"),
+                 lead("lost", "2026-01-01"), lead("lost", None, "canceled", outcome_class="canceled"), lead("no start", None), lead("no start", "2026-01-01", "pay_user"))
+    table = features.build_feature_table(leads)
+    got = {(r.segment, r.day): (r.at_risk, r.closed, round(r.open_share, 9)) for r in customers.time_to_close(table).collect()}
+    assert got == {("all", 10): (3, 1, round(2 / 3, 9)), ("all", 20): (1, 1, 0.0), ("micro", 10): (1, 1, 0.0), ("unknown", 20): (1, 1, 0.0)}
+    assert {tuple(r) for r in customers.time_to_close(table.unionAll(table)).collect()} == {tuple(r) for r in customers.time_to_close(table).collect()}
+
+
+def test_prospects_that_differ_from_leads(spark):
+    leads = features.build_feature_table(flat(spark, *[{"platform": "Slack"}] * 3, {"platform": "Teams"}))
+    rows = [(1, dt.datetime(2026, 1, 31, 23, 59), None, None, 0, " SLACK ", None), (2, dt.datetime(2026, 2, 1), "CEO", "n/a", 9, "teams", "Spain")]
+    prospects = spark.createDataFrame(rows, "prospect_id long, submitted_at timestamp, job_title string, industry string, company_size long, platform string, region string")
+    table = drift.prospect_drift(leads, drift.prospect_levels(prospects)).collect()
+    assert len(table) == 2 * (4 + 12 + 6 + 6 + 7)
+    january = {r.level: r for r in table if (r.month, r.feature) == (dt.date(2026, 1, 1), "platform_clean")}
+    assert (january["slack"].lead_share, january["slack"].prospect_share) == (pytest.approx(3.5 / 6), pytest.approx(1.5 / 3))
+    assert january["both"].psi == pytest.approx(sum(r.contribution for r in january.values())) and min(r.contribution for r in table) >= 0
+
+
+def test_cells_that_cannot_be_read(spark):
+    leads = flat(spark, {"first_contact_date": "TBD", "company_size_numeric": "0"}, {"first_contact_date": "Q3", "company_size_numeric": "1,200"},
+                 {"first_contact_date": "2023-01-01", "sale_stage_raw": "6.1 Installed"}, {"sheet_origin": "pay_user", "payment_value_2024": "$5"})
+    got = {(r.sheet_origin, r.field): tuple(r)[2:] for r in cell_audit.unreadable_cells(leads).collect()}
+    assert got == {("inbound", "first_contact_date"): (3, 2, pytest.approx(2 / 3), "Q3"), ("inbound", "company_size_numeric"): (2, 1, 0.5, "0"),
+                   ("inbound", "sale_stage_raw"): (1, 0, 0.0, None), ("pay_user", "payment_value_2024"): (1, 0, 0.0, None)}
+
+
 def test_cohorts_of_few_leads(spark):
     table = features.build_feature_table(flat(
         spark, *[{"industry": "Banking", "job_title": "CEO", "converted": int(i == 0), "outcome_class": "paying" if i == 0 else "inactive"} for i in range(3)],

@@ -2,6 +2,7 @@
 
 import itertools
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
@@ -82,6 +83,21 @@ def test_global_rank_equals_full_sort(spark):
     assert [w[0] for w in want] == [g[0] for g in got]
 
 
+def test_ranks_when_most_rows_share_a_score_and_the_start_of_a_name(spark):
+    rows = [(g, 50.0 if i % 10 else float(i), f"Company {i:04}") for g in ("x", "y") for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, s double, company string").repartition(5)
+    spark.conf.set("spark.sql.adaptive.enabled", False)  # would merge the small partitions
+    try:
+        ranked = global_rank(df, [("s", True)], "company", within=["g"]).withColumn("part", F.spark_partition_id()).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    for g in ("x", "y"):
+        got = [r.company for r in sorted((r for r in ranked if r.g == g), key=lambda r: r["rank"])]
+        assert got == [c for _, _, c in sorted((r for r in rows if r[0] == g), key=lambda r: (-r[1], r[2]))]
+        assert sorted(r["rank"] for r in ranked if r.g == g) == list(range(1, 2001))
+    assert max(Counter(r.part for r in ranked).values()) < 1500
+
+
 def test_score_shares_sum_to_one_and_hold_the_edges(spark):
     rows = [("a", 0.0), ("a", 12.5), ("a", 100.0), ("a", 99.9), ("b", 50.0)]
     got = {r.group: r for r in M.score_shares(spark.createDataFrame(rows, "group string, score double"), ["group"], "score").collect()}
