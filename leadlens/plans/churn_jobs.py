@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from leadlens.functions.text import company_key
 from leadlens.operators import churn as CH
 from leadlens.operators import features as FT
+from leadlens.operators import metrics as M
+from leadlens.operators.ranking import global_rank
+from leadlens.models import learners as L
 from leadlens.models import prep as PR
 from leadlens.models import unsupervised as U
 from leadlens.plans.pipeline import feature_table
+from leadlens.session import materialize
 from leadlens.sources.sinks import write_stage_table
 from leadlens.sources.tables import read_table
 
@@ -111,6 +118,51 @@ def churn_segment_profile(spark: SparkSession, root: str) -> DataFrame:
     return segment_profile(_segments(z))
 
 
+def _held_out_risk(spark: SparkSession, root: str, folds: int = 5) -> DataFrame:
+    """Paying and churned accounts with `y` (churned) and the probability of it by a model that knows no account of the same company.
+
+    Companies are dealt to folds whole; those with a churned account are spread evenly. The probability is null where the
+    other folds hold no churned or no paying account to learn from.
+    """
+    accounts = _accounts(spark, root).withColumn("y", (F.col("group") == "Churned").cast("int"))
+    # Names without a letter or digit stand for themselves.
+    accounts = materialize(accounts.withColumn("_company", F.coalesce(company_key("company"), F.concat(F.lit("#"), F.col("company")), F.lit("#"))))
+    names = FT.feature_names(accounts, "churn")
+    companies = accounts.groupBy("_company").agg(F.min(F.struct("src_file", "line_no")).alias("first"), F.max("y").alias("churned"))
+    dealt = PR.stratified_folds(companies.select("_company", "first.*", "churned"), "churned", k=folds).select("_company", "fold")
+    rows = materialize(accounts.join(dealt, "_company"))
+    counts = {(r.fold, r.y): r["count"] for r in rows.groupBy("fold", "y").count().collect()}
+    parts = []
+    for k in range(folds):
+        held = rows.where(F.col("fold") == k)
+        if all(any(n for (fold, label), n in counts.items() if fold != k and label == y) for y in (0, 1)):
+            model = L.fit_scorer(rows.where(F.col("fold") != k), names, "y", L.learner("lead", "logistic"), impute="zero")
+            parts.append(L.positive_probability(model, held, "churn_probability"))
+        else:
+            parts.append(held.withColumn("churn_probability", F.lit(None).cast("double")))
+    wanted = ["company", "industry_label", "size_band", "seniority", "churn_probability", "y"]
+    return reduce(DataFrame.unionAll, [p.select(*wanted) for p in parts])
+
+
+def _ranked_risk(held_out: DataFrame) -> DataFrame:
+    ranked = global_rank(held_out.where("y = 0").drop("y"), [("churn_probability", True)], "company", rank_col="risk_rank")
+    return ranked.withColumn("risk_rank", F.col("risk_rank").cast("int"))
+
+
+def churn_risk_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Paying accounts ranked by how much they resemble those that canceled."""
+    return _ranked_risk(_held_out_risk(spark, root))
+
+
+def run_churn_risk(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the ranked accounts, and how well held-out predictions tell churned accounts from paying ones."""
+    held_out = materialize(_held_out_risk(spark, root))
+    known = held_out.where("churn_probability is not null").select(F.col("churn_probability").alias("p"), "y")
+    metrics = M.roc_auc(known, []).crossJoin(M.average_precision(known, []))  # one row each
+    return {"risk": write_stage_table(_ranked_risk(held_out), f"{out_dir}/churn_risk"),
+            "metrics": write_stage_table(metrics, f"{out_dir}/churn_risk_metrics")}
+
+
 def churn_report(spark: SparkSession, root: str) -> DataFrame:
     """Paying and churned accounts with labels, best scores, churn segment and map position."""
     z = _churn_z(_scored_accounts(spark, root))

@@ -24,8 +24,10 @@ from leadlens.models import learners as L
 from leadlens.models import prep as PR
 from leadlens.models import unsupervised as U
 from leadlens.models.oversample import smote
+from leadlens.operators import churn as CH
 from leadlens.operators import features as FT
 from leadlens.operators import metrics as M
+from leadlens.operators.history import worth_approaching
 from leadlens.plans.pipeline import feature_table, flat_leads, unenriched_features
 from leadlens.session import materialize, shared_folder
 from leadlens.sources.sinks import write_ranked_scores, write_stage_table
@@ -317,14 +319,25 @@ def problem_fit_icp_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def run_scorer(spark: SparkSession, root: str, out_dir: str, version: str = "lead") -> dict[str, str]:
     """Train a version's models; save them all, their leaderboard, and of the best one the scores, best leads
-    first, and the 15 features that move them most."""
+    first, what each feature adds to them, and the 15 features that move them most.
+
+    Both ICP versions also write the leads worth approaching; v1 adds a scorecard of its logistic model and customer segments.
+    """
     data, names, _ = _lead_data(spark, root, version)
     models, table, best = _leaderboard(data, names, version)
     for name, model in models.items():
         model.write().overwrite().save(f"{out_dir}/models/{name}")
-    out = {"best_model": f"{out_dir}/models/{best}", "leaderboard": write_stage_table(table, f"{out_dir}/leaderboard"),
-           "scores": write_ranked_scores(SCORES[version](L.positive_probability(models[best], data)), f"{out_dir}/scores", SCORE_COLUMN[version]),
-           "top_features": write_stage_table(_strongest(_explained(data, names, models[best], best)), f"{out_dir}/top_features")}
+    column = SCORE_COLUMN[version]
+    scores = write_ranked_scores(SCORES[version](L.positive_probability(models[best], data)), f"{out_dir}/scores", column)
+    attributions = write_stage_table(_explained(data, names, models[best], best), f"{out_dir}/attributions")
+    out = {"best_model": f"{out_dir}/models/{best}", "leaderboard": write_stage_table(table, f"{out_dir}/leaderboard"), "scores": scores,
+           "attributions": attributions, "top_features": write_stage_table(_strongest(spark.read.parquet(attributions)), f"{out_dir}/top_features")}
+    if version in ("v1", "v2"):
+        outreach = spark.read.parquet(scores).where(worth_approaching(version, column))
+        out["outreach_list"] = write_ranked_scores(outreach, f"{out_dir}/outreach_list", column)
+    if version == "v1":
+        out["scorecard"] = write_stage_table(_scorecard(spark, names, models["logistic"]), f"{out_dir}/scorecard")
+        out["customer_segments"] = write_stage_table(customer_segments(spark, root), f"{out_dir}/customer_segments")
     data.unpersist()
     return out
 
@@ -353,6 +366,12 @@ def evaluation_curves(spark: SparkSession, root: str) -> DataFrame:
                          F.try_divide(fp, F.col("N")).alias("fpr"), (tp / (tp + fp)).alias("precision"), (F.col("P") / (F.col("P") + F.col("N"))).alias("prevalence"))
 
 
+def run_evaluation(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the metrics of the evaluated models, their ROC and precision-recall points, and the learning curve."""
+    tables = {"report": model_evaluation_report, "curves": evaluation_curves, "learning_curve": learning_curve}
+    return {name: write_stage_table(job(spark, root), f"{out_dir}/{name}") for name, job in tables.items()}
+
+
 LEARNING_FRACTIONS = [0.2, 0.36, 0.52, 0.68, 0.84, 1.0]
 
 
@@ -403,6 +422,11 @@ def _v1_logistic(spark, root):
 
 def logistic_scorecard(spark: SparkSession, root: str) -> DataFrame:
     _, names, model = _v1_logistic(spark, root)
+    return _scorecard(spark, names, model)
+
+
+def _scorecard(spark: SparkSession, names: list[str], model: PipelineModel) -> DataFrame:
+    """Coefficients of a fitted logistic model, largest first."""
     coefs = [float(v) for v in L.classifier(model).coefficients.toArray()]
     rows = spark.createDataFrame(list(zip(names, coefs)), "feature string, weight double")
     from pyspark.sql import Window
@@ -506,6 +530,11 @@ def pu_score(spark: SparkSession, root: str) -> DataFrame:
 
 def forest_importance(spark: SparkSession, root: str) -> DataFrame:
     _, names, model = _pu_forest(spark, root)
+    return _importance(spark, names, model)
+
+
+def _importance(spark: SparkSession, names: list[str], model: PipelineModel) -> DataFrame:
+    """The 12 features on which a fitted forest relies most."""
     imp = [float(v) for v in L.classifier(model).featureImportances.toArray()]
     rows = spark.createDataFrame(list(zip(names, imp)), "feature string, importance double")
     from pyspark.sql import Window
@@ -524,7 +553,10 @@ def isolation_score(spark: SparkSession, root: str) -> DataFrame:
 
 def pu_ensemble_icp_scores(spark: SparkSession, root: str) -> DataFrame:
     """0.4 similarity + 0.4 PU forest + 0.2 isolation, each rounded to one decimal first."""
-    sim, names, model = _pu_forest(spark, root)
+    return _pu_scores(*_pu_forest(spark, root))
+
+
+def _pu_scores(sim: DataFrame, names: list[str], model: PipelineModel) -> DataFrame:
     pu = PR.minmax_rescale(L.positive_probability(model, sim, "pu_raw"), "pu_raw", "_pu")
     # The isolation forest reads the same persisted rows, so the lead pipeline runs once
     # and no join back on the key is needed.
@@ -537,6 +569,20 @@ def pu_ensemble_icp_scores(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("icp_v3_score", score).withColumn("icp_v3_tier", R.icp_tier("icp_v3_score"))
 
 
+def run_pu_scores(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Write the ensemble's scores, best leads first, the importance of its features, the scores of paying and churned
+    leads in short, and the churned accounts in the order in which to win them back."""
+    sim, names, model = _pu_forest(spark, root)
+    scores = write_ranked_scores(_pu_scores(sim, names, model), f"{out_dir}/scores", "icp_v3_score")
+    run = spark.read.parquet(scores).withColumnsRenamed({"icp_v3_score": "icp_score", "icp_v3_tier": "icp_tier"}).withColumn("run_id", F.lit(0).cast("long"))
+    accounts = CH.attach_company_scores(CH.churn_accounts(sim), run)
+    out = {"scores": scores, "importance": write_stage_table(_importance(spark, names, model), f"{out_dir}/importance"),
+           "summary": write_stage_table(M.score_summary(run).drop("run_id"), f"{out_dir}/score_summary"),
+           "reengagement": write_stage_table(CH.reengagement_priority(accounts), f"{out_dir}/reengagement")}
+    sim.unpersist()
+    return out
+
+
 def public_score_report(spark: SparkSession, root: str) -> DataFrame:
     """Score distribution of confirmed customers and of all other leads, as shares fit to publish."""
     sim, names, model = _pu_forest(spark, root)
