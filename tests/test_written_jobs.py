@@ -39,8 +39,13 @@ def test_lead_tables(spark, small, tmp_path):
 
 
 def test_scorer_tables(spark, small, tmp_path, monkeypatch):
-    # One quick model: this is about the tables. Customer segments have a job of their own.
-    monkeypatch.setitem(L.PRESETS, "v1", [replace(L.learner("v1", "logistic"), oversample=False)])
+    # One quick model: this is about the tables. Leaderboards and customer segments have jobs of their own.
+    def quick(data, names, version):
+        learner = replace(L.learner(version, "logistic"), oversample=False, params={"C": 1.0, "maxIter": 5})
+        model = L.fit_scorer(data.where("part = 'train'"), names, "label", learner)
+        return {"logistic": model}, spark.createDataFrame([("logistic", True)], "model string, is_best boolean"), "logistic"
+
+    monkeypatch.setattr(model_jobs, "_leaderboard", quick)
     monkeypatch.setattr(model_jobs, "customer_segments", lambda session, root: session.range(2))
     out = read_all(spark, model_jobs.run_scorer(spark, small, str(tmp_path), "v1"))
     assert set(out) == {"leaderboard", "scores", "attributions", "top_features", "outreach_list", "scorecard", "customer_segments"}
