@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadlens.operators import cell_audit, churn, cohorts, consolidate, customers, drift, enrich, features, metrics
+from leadlens.operators.spread import join_spread
+from leadlens.plans import model_jobs
 from leadlens.sources import sheets, sinks
 
 NOW = dt.datetime(2025, 1, 1)
@@ -106,6 +108,22 @@ def test_one_company_with_half_of_the_incomplete_leads(spark):
     assert len(tasks) >= 5 and max(r["count"] for r in tasks) < 100
 
 
+def test_hot_keys_found_from_a_part_of_the_rows(spark):
+    rows = spark.range(60_000).withColumn("key", F.when(F.col("id") % 100 > 0, "hot").otherwise(F.col("id").cast("string")))
+    joined = join_spread(rows, spark.createDataFrame([("hot", 1), ("100", 2)], "key string, value int"), "key", ["id"], 20_000)
+    assert {r.value: r["count"] for r in joined.groupBy("value").count().collect()} == {1: 59_400, 2: 1, None: 599}
+
+
+@pytest.mark.parametrize("job", [model_jobs.impute_features, model_jobs.standardize_features, model_jobs.centroid_similarity])
+def test_statistics_and_result_share_one_feature_table(spark, monkeypatch, tmp_path, job):
+    leads = str(tmp_path / "leads")
+    flat(spark, {"job_title": "CEO", "company_size_numeric": "10", "converted": 1}, {"company_size_numeric": "30"}, {}).write.parquet(leads)
+    monkeypatch.setattr(model_jobs, "feature_table", lambda *_: features.build_feature_table(spark.read.parquet(leads)))
+    result = job(spark, "")
+    assert result.count() == 3
+    assert not any(file.startswith(f"file://{leads}") for file in result.inputFiles())  # leads are not worked out again
+
+
 def test_revenue_kept_and_lost(spark):
     def paid(company, old, new, **other):
         return {"sheet_origin": "pay_user", "company": company, "payment_value_2023": old, "payment_value_2024": new} | other
