@@ -106,3 +106,32 @@ def test_every_positive_can_enter_every_tree(spark):
     scored = U.isolation_score(table, ["x"], n_trees=5, max_samples=4)
     low, high = scored.agg(F.min("isolation_score"), F.max("isolation_score")).first()
     assert scored.count() == 3000 and low == 0 and high == 100
+
+
+def test_trees_on_many_rows_are_fitted_on_different_ones(spark, monkeypatch):
+    rng = random.Random(3)
+    drawn = [(rng.randrange(2), rng.randrange(3), rng.random() ** 3) for _ in range(4000)]
+    rows = [("f", i, float(a), float(b), size, int(a + b + size + rng.random() > 2)) for i, (a, b, size) in enumerate(drawn)]
+    table = spark.createDataFrame(rows, "src_file string, line_no long, a double, b double, size double, label int")
+    names, boosting = ["a", "b", "size"], L.Learner("boosting", "gbt", {"maxIter": 5, "stepSize": 0.3, "maxDepth": 3}, "boost")
+    forest = L.Learner("forest", "forest", {"numTrees": 150, "maxDepth": 4}, "balanced")
+
+    def scores(learner, features):
+        found = L.positive_probability(L.fit_scorer(table, features, "label", learner), table).orderBy("line_no").collect()
+        return [r.probability for r in found]
+
+    apart = {"exact": scores(boosting, names[:2]), "boosting": scores(boosting, names), "forest": scores(forest, names)}
+    monkeypatch.setattr(L, "ROWS_APART", 1000)
+    ready = L.prepare(table, names, "label", forest)
+    stage, single = L.join_equal(ready, 3, drawn=False)
+    assert single.count() <= 2 * 2 * 3 * L.LEVELS and single.agg(F.sum("n")).first()[0] == 4000
+    packs = L.join_equal(ready, 3, drawn=True)[1]
+    assert packs.agg(F.round(F.sum("n"), 6), F.max("n")).first()[:] == (4000.0, 4.0) and packs.count() >= 1000
+    # Rows are scored by the levels that the trees know.
+    assert stage.transform(table).select("_x_2").distinct().count() <= L.LEVELS
+
+    def apart_by(a, b):
+        return sum(abs(x - y) for x, y in zip(a, b)) / len(a)
+
+    assert max(abs(x - y) for x, y in zip(apart["exact"], scores(boosting, names[:2]))) < 1e-9
+    assert apart_by(apart["boosting"], scores(boosting, names)) < 0.02 and apart_by(apart["forest"], scores(forest, names)) < 0.02
