@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, NaiveBayes, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from leadlens.models import explain as EX
 
@@ -81,6 +82,15 @@ def test_tree_shap_matches_brute_force_and_adds_up(spark):
         assert abs(out["base_value"].iloc[0] - base) < 1e-9
 
 
+def test_equal_rows_are_explained_once_in_several_tasks(spark):
+    df, _, forest = _forest(spark)
+    groups, _ = EX.leaf_groups(EX.forest_nodes(spark, forest))
+    rows = df.select(F.array("a", "b", "c").alias("_x"))
+    explained = EX.explain_distinct(rows.unionAll(rows.repartition(3)).coalesce(1), groups)
+    assert explained.count() == rows.distinct().count() < df.count()
+    assert explained.rdd.getNumPartitions() > 1
+
+
 def test_repeated_feature_on_a_path_merges_into_one_player():
     # Hand-built tree: one path splits on feature 0 twice; feature 1 is never used.
     import pandas as pd
