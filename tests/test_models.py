@@ -135,3 +135,34 @@ def test_trees_on_many_rows_are_fitted_on_different_ones(spark, monkeypatch):
 
     assert max(abs(x - y) for x, y in zip(apart["exact"], scores(boosting, names[:2]))) < 1e-9
     assert apart_by(apart["boosting"], scores(boosting, names)) < 0.02 and apart_by(apart["forest"], scores(forest, names)) < 0.02
+
+
+def test_clusters_do_not_depend_on_how_rows_are_stored(spark):
+    drawn = random.Random(3)
+    rows = [([drawn.random(), drawn.random()],) for _ in range(300)]
+    one = spark.createDataFrame(rows, "z array<double>")
+    centres = [U.kmeans_best(df, 3, starts=1).clusterCenters() for df in (one.coalesce(1), one.repartition(7), one.orderBy(F.desc("z")))]
+    for other in centres[1:]:
+        assert all(abs(a - b) < 1e-9 for x, y in zip(centres[0], other) for a, b in zip(x, y))
+
+
+def test_repeated_rows_weigh_as_many(spark):
+    rows = [([0.0],)] * 9 + [([1.0],)] + [([10.0],)] * 2
+    centres = sorted(float(c[0]) for c in U.kmeans_best(spark.createDataFrame(rows, "z array<double>"), 2, starts=3).clusterCenters())
+    assert abs(centres[0] - 0.1) < 1e-9 and abs(centres[1] - 10) < 1e-9
+
+
+def test_customer_segments_work_out_leads_once(spark, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [("f", i, i % 2, i % 5, float(i % 7) * 100) for i in range(40)]
+    leads = spark.createDataFrame(rows, "src_file string, line_no long, converted int, seniority_score int, company_size double")
+    monkeypatch.setattr(model_jobs, "feature_table", lambda *_: leads.mapInPandas(count, leads.schema))
+    got = model_jobs.customer_segments(spark, "").groupBy("k").agg(F.sum("n").alias("n")).collect()
+    assert {r.k: r.n for r in got} == {2: 20, 3: 20}
+    assert seen.value == 40
