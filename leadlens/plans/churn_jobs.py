@@ -17,7 +17,7 @@ from leadlens.models import learners as L
 from leadlens.models import prep as PR
 from leadlens.models import unsupervised as U
 from leadlens.plans.pipeline import feature_table
-from leadlens.session import materialize
+from leadlens.session import materialize, stored
 from leadlens.sources.sinks import write_stage_table
 from leadlens.sources.tables import read_table
 
@@ -56,6 +56,7 @@ def reengagement_priority(spark: SparkSession, root: str) -> DataFrame:
 def _churn_z(accounts: DataFrame):
     """Churned accounts' churn features (nulls as 0), z-scored with churned-only statistics."""
     names = FT.feature_names(accounts, "churn")
+    accounts = stored(accounts)
     churned = accounts.filter(F.col("group") == "Churned")
     _, stats = PR.z_array(churned, names)
     z, _ = PR.z_array(accounts, names, stats=stats)

@@ -24,3 +24,17 @@ def test_best_score_per_company(spark):
     accounts = spark.createDataFrame([("a",), (None,), ("b",), ("z",)], "company string")
     found = {r.company: (r.icp_v3_score, r.icp_v3_tier) for r in churn.attach_company_scores(accounts, scores).collect()}
     assert found == {"a": (80.0, "Strong ICP"), None: (10.0, "Not ICP"), "b": (None, None), "z": (None, None)}
+
+
+def test_accounts_are_worked_out_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = [(f"c{i}", "Churned" if i % 2 else "Paying", i % 5, float(i % 7) * 100) for i in range(30)]
+    accounts = spark.createDataFrame(rows, "company string, group string, seniority_score int, company_size double")
+    assert churn_jobs._churn_z(accounts.mapInPandas(count, accounts.schema)).select("company", "z").distinct().count() == 30
+    assert seen.value == 30
