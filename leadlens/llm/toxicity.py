@@ -317,6 +317,7 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Learned:
     found, kind = np.zeros(size + 1), "at int, held binary"
     for at, held in docs.select("text").mapInPandas(frequencies, kind).groupBy("at").applyInPandas(add, kind).collect():
         found[at: at + COUNTS] = np.frombuffer(held, np.int64)
+    known.destroy()
     idf = np.log((1 + found[-1]) / (1 + found)) + 1
     # A word in no example counts as one that only its own text holds.
     examples = ToxicExamples(telling, idf[:-1], words, float(np.log((1 + found[-1]) / 2) + 1))
@@ -328,10 +329,11 @@ def learn_examples(docs: DataFrame, labels: DataFrame) -> Learned:
             yield pd.DataFrame({"doc_id": frame["doc_id"], "toxic": frame["toxic"], "terms": [t.astype(np.int32).tobytes() for t, _ in rows],
                                 "weights": [w.astype(np.float32).tobytes() for _, w in rows]})
 
-    sample = texts.mapInPandas(vectors, "doc_id long, toxic int, terms binary, weights binary").dropDuplicates(["doc_id"]).collect()
-    examples.packed = sorted((r.doc_id, r.toxic, bytes(r.terms), bytes(r.weights)) for r in sample)
-    clean = sum(not r.toxic for r in sample)
-    del sample
+    sample = texts.mapInPandas(vectors, "doc_id long, toxic int, terms binary, weights binary").dropDuplicates(["doc_id"])
+    # One partition at a time: only the packed examples themselves are ever held here as a whole.
+    examples.packed = sorted((r.doc_id, r.toxic, bytes(r.terms), bytes(r.weights)) for r in sample.toLocalIterator())
+    ready.destroy()
+    clean = sum(not toxic for _, toxic, _, _ in examples.packed)
     indexed = spark.sparkContext.broadcast(examples)
     examples.packed = []
 
