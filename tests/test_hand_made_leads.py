@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadlens.operators import cell_audit, churn, cohorts, consolidate, customers, drift, enrich, features, metrics
 from leadlens.operators.spread import join_spread
-from leadlens.plans import model_jobs
+from leadlens.plans import model_jobs, pipeline
 from leadlens.sources import sheets, sinks
 
 NOW = dt.datetime(2025, 1, 1)
@@ -41,6 +41,20 @@ def test_sheet_lines_become_leads(spark):
     assert [(got[k].outcome_class, got[k].converted) for k in (6, 7)] == [("paying", 1), ("canceled", 0)]
 
 
+def test_wide_lead_rows_run_as_compiled_code(spark, tmp_path):
+    for layout in sheets.LAYOUTS:
+        cells = ", ".join(f"{c} string" for c in ["src_file", *layout.columns])
+        spark.createDataFrame([], f"{cells}, line_no long").write.parquet(f"{tmp_path}/{layout.table}.parquet")
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    for before, after in (("65535", "8000"), ("5000", "5000")):  # the JVM compiles no method above 8000 bytes
+        spark.conf.set(limit, before)
+        try:
+            assert pipeline.flat_leads(spark, str(tmp_path)).count() == 0
+            assert spark.conf.get(limit) == after
+        finally:
+            spark.conf.unset(limit)
+
+
 def test_features_of_a_lead(spark):
     table = features.build_feature_table(flat(
         spark, {"job_title": "VP of Operations", "industry": "Biotech", "platform": "Slack and Teams", "region": "Kenya", "company_size_numeric": "1,200",
